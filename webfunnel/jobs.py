@@ -124,3 +124,66 @@ def multi_day_first_view_report_job(spark, data_dir, start=None, end=None, cfg:
     from webfunnel.plans.reports import first_view_report
 
     return first_view_report(day_range(spark, data_dir, start, end), cfg)
+
+
+def multi_day_landing_report_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Landing-page report over a range of daily shards read at once
+    (default: all), converted counts pooled across the dates read."""
+    from webfunnel.plans.reports import landing_page_report
+
+    return landing_page_report(day_range(spark, data_dir, start, end), cfg)
+
+
+def traffic_rollup_job(spark, data_dir, day=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Landing traffic counts of one day, unlogged counts included."""
+    from webfunnel.operators.rollups import traffic_rollup
+    from webfunnel.operators.sessions import landing_sessions
+
+    events, _ = one_day(spark, data_dir, day)
+    return traffic_rollup(landing_sessions(events, cfg), cfg.mean_digits)
+
+
+def conversion_rollup_job(spark, data_dir, day=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Landing conversion counts of one day, without date."""
+    from webfunnel.operators.rollups import conversion_rollup
+    from webfunnel.operators.sessions import landing_sessions
+
+    events, _ = one_day(spark, data_dir, day)
+    return conversion_rollup(landing_sessions(events, cfg), cfg.mean_digits)
+
+
+def first_touch_tracking_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.sessions import first_touch_tracking
+
+    return first_touch_tracking(day_range(spark, data_dir, start, end), cfg)
+
+
+def session_entry_pages_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.sessions import session_entry_pages
+
+    return session_entry_pages(day_range(spark, data_dir, start, end), cfg)
+
+
+def first_intent_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.sessions import first_intent
+
+    return first_intent(day_range(spark, data_dir, start, end), cfg)
+
+
+def pages_before_purchase_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.sessions import pages_before_purchase
+
+    return pages_before_purchase(day_range(spark, data_dir, start, end), cfg)
+
+
+def qualifying_purchases_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.hits import qualifying_purchases
+
+    return qualifying_purchases(day_range(spark, data_dir, start, end), cfg)
+
+
+def strict_bag_check_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Rows of all shards whose bags repeat a single-value key."""
+    from webfunnel.operators.hits import strict_bag_check
+
+    return strict_bag_check(events_table(spark, data_dir), cfg)
