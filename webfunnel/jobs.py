@@ -187,3 +187,308 @@ def strict_bag_check_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
     from webfunnel.operators.hits import strict_bag_check
 
     return strict_bag_check(events_table(spark, data_dir), cfg)
+
+
+# ---------------------------------------------------------------------------
+# Sources
+
+
+def scan_event_shards_job(spark, data_dir, start=None, end=None):
+    """Daily shards of an inclusive range (default: all), intraday excluded."""
+    return day_range(spark, data_dir, start, end)
+
+
+def scan_previous_day_job(spark, data_dir, as_of=None):
+    """Daily shard of the day before ``as_of`` (default: the day after the
+    newest daily shard, so the newest shard is read)."""
+    from webfunnel.sources.shards import scan_previous_day
+
+    events = events_table(spark, data_dir)
+    if as_of is None:
+        as_of = default_day(events) + dt.timedelta(days=1)
+    return scan_previous_day(events, as_of)
+
+
+def dedupe_events_job(spark, data_dir):
+    from webfunnel.sources.shards import dedupe_events
+
+    return dedupe_events(events_table(spark, data_dir))
+
+
+def promote_daily_shard_job(spark, data_dir):
+    from webfunnel.sources.shards import promote_daily_shard
+
+    return promote_daily_shard(events_table(spark, data_dir))
+
+
+def ingest_event_shards_job(spark, data_dir):
+    """Load the export into a shard-partitioned table with a quarantine, in a
+    fresh folder; returns the loaded table."""
+    from webfunnel.sources.shards import ingest_event_shards
+
+    base = work_dir(spark, "ingest")
+    raw = spark.read.parquet(f"{data_dir.rstrip('/')}/web_events.parquet")
+    valid, _ = ingest_event_shards(raw, f"{base}/events", f"{base}/quarantine")
+    return valid
+
+
+# ---------------------------------------------------------------------------
+# Data quality
+
+
+def event_quality_summary_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.quality import event_quality_summary
+
+    return event_quality_summary(events_table(spark, data_dir), cfg)
+
+
+def late_events_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.quality import late_events
+
+    return late_events(events_table(spark, data_dir), cfg)
+
+
+def duplicate_transactions_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.quality import duplicate_transactions
+
+    return duplicate_transactions(events_table(spark, data_dir), cfg)
+
+
+def intraday_overlap_job(spark, data_dir):
+    from webfunnel.operators.quality import intraday_overlap
+
+    return intraday_overlap(events_table(spark, data_dir))
+
+
+def param_key_profile_job(spark, data_dir):
+    from webfunnel.operators.quality import param_key_profile
+
+    return param_key_profile(events_table(spark, data_dir))
+
+
+def unknown_tracking_ids_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.quality import unknown_tracking_ids
+
+    return unknown_tracking_ids(events_table(spark, data_dir), campaigns_table(spark, data_dir), cfg)
+
+
+def cross_day_sessions_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.quality import cross_day_sessions
+
+    return cross_day_sessions(events_table(spark, data_dir), cfg)
+
+
+def text_variant_audit_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.quality import text_variant_audit
+
+    return text_variant_audit(events_table(spark, data_dir), cfg)
+
+
+def entry_page_variants_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.quality import entry_page_variants
+
+    return entry_page_variants(events_table(spark, data_dir), cfg)
+
+
+# ---------------------------------------------------------------------------
+# Report table audits
+
+
+def dedupe_report_history_job(spark, data_dir):
+    from webfunnel.operators.history import dedupe_report_history
+
+    return dedupe_report_history(report_table(spark, data_dir))
+
+
+def report_gap_audit_job(spark, data_dir):
+    from webfunnel.operators.history import report_gap_audit
+
+    return report_gap_audit(report_table(spark, data_dir))
+
+
+def audit_report_invariants_job(spark, data_dir):
+    from webfunnel.operators.history import audit_report_invariants
+
+    return audit_report_invariants(report_table(spark, data_dir))
+
+
+def weekly_report_rollup_job(spark, data_dir):
+    from webfunnel.operators.history import weekly_report_rollup
+
+    return weekly_report_rollup(report_table(spark, data_dir))
+
+
+def conversion_rate_change_job(spark, data_dir):
+    from webfunnel.operators.history import conversion_rate_change
+
+    return conversion_rate_change(report_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Segments of the tracked sessions (default: every daily shard)
+
+
+def first_view_report_by_channel_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.segments import first_view_report_by_channel
+
+    return first_view_report_by_channel(day_range(spark, data_dir, start, end), campaigns_table(spark, data_dir), cfg)
+
+
+def first_view_report_by_device_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.segments import first_view_report_by_device
+
+    return first_view_report_by_device(day_range(spark, data_dir, start, end), cfg)
+
+
+def top_entry_pages_job(spark, data_dir, start=None, end=None, k: int = 10, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.segments import top_entry_pages
+
+    return top_entry_pages(day_range(spark, data_dir, start, end), k, cfg)
+
+
+def funnel_stage_counts_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.segments import funnel_stage_counts
+
+    return funnel_stage_counts(day_range(spark, data_dir, start, end), cfg)
+
+
+def intent_mix_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.segments import intent_mix
+
+    return intent_mix(day_range(spark, data_dir, start, end), cfg)
+
+
+def campaign_performance_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.segments import campaign_performance
+
+    return campaign_performance(day_range(spark, data_dir, start, end), campaigns_table(spark, data_dir), cfg)
+
+
+def tracking_coverage_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.segments import tracking_coverage
+
+    return tracking_coverage(day_range(spark, data_dir, start, end), cfg)
+
+
+def logged_conversion_split_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.segments import logged_conversion_split
+
+    return logged_conversion_split(day_range(spark, data_dir, start, end), cfg)
+
+
+def bounce_rate_by_entry_page_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.segments import bounce_rate_by_entry_page
+
+    return bounce_rate_by_entry_page(day_range(spark, data_dir, start, end), cfg)
+
+
+def time_to_purchase_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.segments import time_to_purchase
+
+    return time_to_purchase(day_range(spark, data_dir, start, end), cfg)
+
+
+def revenue_by_entry_page_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.segments import revenue_by_entry_page
+
+    return revenue_by_entry_page(day_range(spark, data_dir, start, end), cfg)
+
+
+def new_vs_returning_conversion_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.segments import new_vs_returning_conversion
+
+    return new_vs_returning_conversion(day_range(spark, data_dir, start, end), cfg)
+
+
+def hourly_entry_profile_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.segments import hourly_entry_profile
+
+    return hourly_entry_profile(day_range(spark, data_dir, start, end), cfg)
+
+
+def report_session_reconciliation_job(spark, data_dir, day=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.segments import report_session_reconciliation
+
+    events, day = one_day(spark, data_dir, day)
+    return report_session_reconciliation(events, day, cfg)
+
+
+# ---------------------------------------------------------------------------
+# Report table runs. Each copies the given report table into a fresh folder,
+# runs, and returns the table read back.
+
+
+def _fresh_report_table(spark, data_dir, name):
+    from webfunnel.sources.report_table import write_report_table
+
+    path = f"{work_dir(spark, name)}/report"
+    write_report_table(report_table(spark, data_dir), path)
+    return path
+
+
+def _daily_run(spark, data_dir, kind, as_of, cfg):
+    from webfunnel.plans.daily import run_daily
+    from webfunnel.sources.report_table import read_report_table
+
+    events = events_table(spark, data_dir)
+    if as_of is None:
+        as_of = default_day(events) + dt.timedelta(days=1)
+    path = _fresh_report_table(spark, data_dir, f"daily-{kind}")
+    run_daily(events, path, kind, as_of, cfg)
+    return read_report_table(spark, path)
+
+
+def daily_first_view_run_job(spark, data_dir, as_of=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Append yesterday's first-view report (default ``as_of``: the day after
+    the newest daily shard) to a copy of the report table."""
+    return _daily_run(spark, data_dir, "first_view", as_of, cfg)
+
+
+def daily_landing_page_run_job(spark, data_dir, as_of=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Append yesterday's landing-page report to a copy of the report table."""
+    return _daily_run(spark, data_dir, "landing", as_of, cfg)
+
+
+def _backfill(spark, data_dir, kind, first, last, cfg):
+    from webfunnel.plans.daily import resume_backfill
+    from webfunnel.sources.report_table import read_report_table
+
+    events = events_table(spark, data_dir)
+    lo, hi = default_range(events)
+    path = _fresh_report_table(spark, data_dir, f"backfill-{kind}")
+    resume_backfill(spark, events, path, kind, first or lo, last or hi, cfg)
+    return read_report_table(spark, path)
+
+
+def resume_first_view_backfill_job(spark, data_dir, first=None, last=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    return _backfill(spark, data_dir, "first_view", first, last, cfg)
+
+
+def resume_landing_page_backfill_job(spark, data_dir, first=None, last=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    return _backfill(spark, data_dir, "landing", first, last, cfg)
+
+
+def replace_report_day_job(spark, data_dir, kind: str = "first_view", day=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Replace one kind's rows of one day (default: the newest daily shard)
+    with a fresh report, written as a new version of the table."""
+    from webfunnel.plans.daily import report_for_day
+    from webfunnel.sources.report_table import read_report_table, replace_report_day, write_report_table
+
+    events = events_table(spark, data_dir)
+    day = day or default_day(events)
+    table = replace_report_day(report_table(spark, data_dir), report_for_day(events, kind, day, cfg), kind, day)
+    path = f"{work_dir(spark, 'replace')}/report"
+    write_report_table(table, path)
+    return read_report_table(spark, path)
+
+
+def materialize_first_view_sessions_job(spark, data_dir, first=None, last=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.plans.daily import materialize_first_view_sessions
+
+    events = events_table(spark, data_dir)
+    lo, hi = default_range(events)
+    path = f"{work_dir(spark, 'sessions')}/first_view_sessions"
+    materialize_first_view_sessions(events, path, first or lo, last or hi, cfg)
+    from webfunnel.operators.sessions import FIRST_VIEW_SESSION_COLUMNS
+
+    return spark.read.parquet(path).select(*FIRST_VIEW_SESSION_COLUMNS)

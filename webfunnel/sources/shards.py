@@ -119,7 +119,7 @@ def validate_events(events: DataFrame) -> DataFrame:
     and name present; ``shard`` equal to ``event_date`` or to ``intraday_``
     followed by it. ``try_to_date`` keeps a bad date from failing the load.
     """
-    parsed = F.try_to_date(F.col("event_date"), F.lit("yyyyMMdd"))
+    parsed = F.try_to_date(F.col("event_date"), "yyyyMMdd")
     real_date = (
         F.col("event_date").rlike(DAILY_SHARD_PATTERN)
         & parsed.isNotNull()
@@ -137,6 +137,13 @@ def validate_events(events: DataFrame) -> DataFrame:
     return events.withColumn("reason", reason)
 
 
+def _quarantine_schema():
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    fields = [f for f in EVENT_SCHEMA.fields if f.name != "shard"]
+    return StructType(fields + [StructField("reason", StringType()), StructField("shard", StringType())])
+
+
 def ingest_event_shards(raw: DataFrame, table_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Load export rows into the event table partitioned by ``shard``.
 
@@ -171,5 +178,5 @@ def ingest_event_shards(raw: DataFrame, table_path: str, quarantine_path: str) -
         else:
             spark.conf.set(writer_conf, previous)
     valid = read_events(spark, table_path)
-    quarantine = spark.read.parquet(quarantine_path)
+    quarantine = spark.read.schema(_quarantine_schema()).parquet(quarantine_path)
     return valid.select(*EVENT_COLUMNS), quarantine
