@@ -492,3 +492,37 @@ def materialize_first_view_sessions_job(spark, data_dir, first=None, last=None,
     from webfunnel.operators.sessions import FIRST_VIEW_SESSION_COLUMNS
 
     return spark.read.parquet(path).select(*FIRST_VIEW_SESSION_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Approximate answers and navigation paths
+
+
+def approx_distinct_users_by_entry_page_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.approx import approx_distinct_users_by_entry_page
+
+    return approx_distinct_users_by_entry_page(day_range(spark, data_dir, start, end), cfg)
+
+
+def approx_page_view_quantiles_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.approx import approx_page_view_quantiles
+
+    return approx_page_view_quantiles(day_range(spark, data_dir, start, end), cfg)
+
+
+def approx_top_urls_job(spark, data_dir, start=None, end=None, share: float = 0.01, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.approx import approx_top_urls
+
+    return approx_top_urls(day_range(spark, data_dir, start, end), share, cfg)
+
+
+def page_transition_rank_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.paths import page_transition_rank
+
+    return page_transition_rank(day_range(spark, data_dir, start, end), cfg=cfg)
+
+
+def frequent_page_triples_job(spark, data_dir, start=None, end=None, min_support: int = 20, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.paths import frequent_page_triples
+
+    return frequent_page_triples(day_range(spark, data_dir, start, end), min_support, cfg)
