@@ -526,3 +526,39 @@ def frequent_page_triples_job(spark, data_dir, start=None, end=None, min_support
     from webfunnel.operators.paths import frequent_page_triples
 
     return frequent_page_triples(day_range(spark, data_dir, start, end), min_support, cfg)
+
+
+# ---------------------------------------------------------------------------
+# Models and attribution
+
+
+def conversion_propensity_job(spark, data_dir, day=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Scores of the newest daily shard's session-days, trained on earlier days."""
+    from webfunnel.operators.models import conversion_propensity
+
+    events = events_table(spark, data_dir)
+    return conversion_propensity(events, day or default_day(events), cfg)
+
+
+def session_clusters_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.models import session_clusters
+
+    return session_clusters(day_range(spark, data_dir, start, end), cfg=cfg)
+
+
+def bot_session_detection_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.models import bot_session_detection
+
+    return bot_session_detection(day_range(spark, data_dir, start, end), cfg=cfg)
+
+
+def daily_sessions_forecast_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.models import daily_sessions_forecast
+
+    return daily_sessions_forecast(day_range(spark, data_dir, start, end), cfg=cfg)
+
+
+def markov_channel_attribution_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.operators.models import markov_channel_attribution
+
+    return markov_channel_attribution(day_range(spark, data_dir, start, end), campaigns_table(spark, data_dir), cfg)
