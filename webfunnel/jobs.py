@@ -562,3 +562,64 @@ def markov_channel_attribution_job(spark, data_dir, start=None, end=None, cfg: F
     from webfunnel.operators.models import markov_channel_attribution
 
     return markov_channel_attribution(day_range(spark, data_dir, start, end), campaigns_table(spark, data_dir), cfg)
+
+
+# ---------------------------------------------------------------------------
+# Streams. Each reads the export files of ``data_dir`` as a stream until no
+# new file is left (``availableNow``), with its checkpoint and output in a
+# fresh folder, and returns the output table.
+
+
+def _stream_dirs(spark, name):
+    base = work_dir(spark, name)
+    return f"{base}/out", f"{base}/checkpoint", f"{base}/hits"
+
+
+def stream_flatten_hits_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.schema import HIT_COLUMNS
+    from webfunnel.streaming.jobs import event_stream, stream_flatten_hits
+
+    out, ckpt, _ = _stream_dirs(spark, "stream-hits")
+    stream_flatten_hits(event_stream(spark, data_dir), out, ckpt, cfg)
+    return spark.read.parquet(out).select(*HIT_COLUMNS)
+
+
+def stream_unique_purchases_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.streaming.jobs import event_stream, stream_unique_purchases
+
+    out, ckpt, _ = _stream_dirs(spark, "stream-orders")
+    stream_unique_purchases(event_stream(spark, data_dir), out, ckpt, cfg)
+    return spark.read.parquet(out).drop("batch_id")
+
+
+def stream_active_sessions_by_window_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.streaming.jobs import active_sessions_result, event_stream, stream_active_sessions_by_window
+
+    out, ckpt, _ = _stream_dirs(spark, "stream-active")
+    stream_active_sessions_by_window(event_stream(spark, data_dir), out, ckpt, cfg)
+    return active_sessions_result(spark, out)
+
+
+def stream_first_view_report_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.schema import REPORT_COLUMNS
+    from webfunnel.streaming.jobs import event_stream, stream_first_view_report, touched_dates_result
+
+    out, ckpt, hits = _stream_dirs(spark, "stream-report")
+    stream_first_view_report(event_stream(spark, data_dir), hits, out, ckpt, cfg)
+    return touched_dates_result(spark, out).select(*REPORT_COLUMNS)
+
+
+def stream_entry_page_sessions_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.streaming.jobs import event_stream, stream_entry_page_sessions, touched_dates_result
+
+    out, ckpt, hits = _stream_dirs(spark, "stream-entry")
+    stream_entry_page_sessions(event_stream(spark, data_dir), hits, out, ckpt, cfg)
+    return touched_dates_result(spark, out).select("event_date", "entry_page", "sessions", "converted_sessions")
+
+
+def stream_late_hit_drop_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from webfunnel.streaming.jobs import event_stream, stream_late_hit_drop
+
+    out, ckpt, _ = _stream_dirs(spark, "stream-late")
+    stream_late_hit_drop(event_stream(spark, data_dir), out, ckpt, cfg=cfg)
+    return spark.read.parquet(out)

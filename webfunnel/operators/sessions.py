@@ -320,7 +320,7 @@ def first_view_session_fold(hits: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG,
     )
 
 
-def _page_counts(hits: DataFrame, cfg: FunnelConfig) -> DataFrame:
+def page_counts(hits: DataFrame, cfg: FunnelConfig) -> DataFrame:
     """Page views, unique page views (distinct non-NULL raw URLs) and views up
     to the first qualifying purchase, per session-day, over in-scope page views.
 
@@ -367,7 +367,7 @@ def first_view_sessions(
     """
     hits = keyed_hits(events, cfg, cfg.first_view_events, extra)
     sessions = first_view_session_fold(hits, cfg, extra_aggs)
-    counts = _page_counts(hits, cfg)
+    counts = page_counts(hits, cfg)
     out = sessions.join(counts, DAY_KEYS, "left").select(
         *[
             F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
