@@ -67,8 +67,16 @@ def duck(data_dir: str):
 
 
 def _norm(v):
+    from pyspark.sql import Row
+
     if v is None:
         return None
+    if isinstance(v, Row):
+        v = v.asDict(recursive=True)
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in sorted(v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -90,7 +98,7 @@ def rows_of_duck(con, sql, columns):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple((v is None, repr(v)) for v in row)
 
 
 def assert_same_rows(got, want, label=""):

@@ -1,5 +1,6 @@
-"""Session tables and reports against independent SQL (joins and
-row_number) run by DuckDB over the same tables."""
+"""Every query that has reference SQL beside its code, against that SQL run
+by DuckDB over the same tables. The SQL is written independently, with joins
+and row_number where the library uses fused conditional aggregates."""
 
 from __future__ import annotations
 
@@ -7,49 +8,21 @@ from pathlib import Path
 
 import pytest
 
-from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from tests.conftest import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 from webfunnel import jobs
-from webfunnel.operators.sessions import FIRST_VIEW_SESSION_COLUMNS, LANDING_SESSION_COLUMNS
-from webfunnel.schema import HIT_COLUMNS, LANDING_COLUMNS
-from webfunnel.schema import REPORT_COLUMNS
 
 PKG = Path(jobs.__file__).parent
+SQL_FILES = sorted(PKG.rglob("*.sql"))
 
-CASES = [
-    ("first_view_sessions", jobs.first_view_sessions_job, "operators/first_view_sessions.sql", FIRST_VIEW_SESSION_COLUMNS),
-    ("first_view_report", jobs.first_view_report_job, "plans/first_view_report.sql", REPORT_COLUMNS),
-    ("multi_day_first_view_report", jobs.multi_day_first_view_report_job, "plans/multi_day_first_view_report.sql", REPORT_COLUMNS),
-    ("landing_sessions", jobs.landing_sessions_job, "operators/landing_sessions.sql", LANDING_SESSION_COLUMNS),
-    ("landing_page_report", jobs.landing_page_report_job, "plans/landing_page_report.sql", LANDING_COLUMNS),
-    ("multi_day_landing_report", jobs.multi_day_landing_report_job, "plans/multi_day_landing_report.sql", LANDING_COLUMNS),
-    ("traffic_rollup", jobs.traffic_rollup_job, "operators/traffic_rollup.sql",
-     ["entry_page", "event_date", "univers_affichage", "sous_univers", "id_tracking", "total_sessions",
-      "logged_sessions", "unlogged_sessions", "progressed_sessions", "average_pages_per_session"]),
-    ("conversion_rollup", jobs.conversion_rollup_job, "operators/conversion_rollup.sql",
-     ["entry_page", "univers_affichage", "sous_univers", "id_tracking", "converted_sessions",
-      "logged_converted_sessions", "unlogged_converted_sessions", "min_pages_to_conversion",
-      "max_pages_to_conversion", "avg_pages_to_conversion"]),
-    ("flatten_hits", jobs.flatten_hits_job, "operators/flatten_hits.sql", HIT_COLUMNS),
-    ("first_touch_tracking", jobs.first_touch_tracking_job, "operators/first_touch_tracking.sql",
-     ["session_key", "event_date", "id_tracking", "id_tracking_page", "first_tracking_time"]),
-    ("session_entry_pages", jobs.session_entry_pages_job, "operators/session_entry_pages.sql",
-     ["session_key", "entry_time", "event_date", "entry_page"]),
-    ("first_intent", jobs.first_intent_job, "operators/first_intent.sql",
-     ["session_key", "event_date", "demande_intention", "first_intent_time"]),
-    ("pages_before_purchase", jobs.pages_before_purchase_job, "operators/pages_before_purchase.sql",
-     ["session_key", "event_date", "first_purchase_time", "pages_before_purchase", "purchase_hits"]),
-    ("qualifying_purchases", jobs.qualifying_purchases_job, "operators/qualifying_purchases.sql",
-     ["session_key", "event_date", "event_timestamp", "transaction_id", "purchase_revenue",
-      "univers_affichage", "sous_univers"]),
-]
 
-
-@pytest.mark.parametrize("name,job,sql,columns", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("sql_path", SQL_FILES, ids=[p.stem for p in SQL_FILES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_sql(spark, name, job, sql, columns, folder):
-    from tests.conftest import data_root
-
+def test_matches_sql(spark, sql_path, folder):
     data_dir = str(data_root() / folder)
+    job = getattr(jobs, f"{sql_path.stem}_job")
+    con = duck(data_dir)
+    sql = sql_path.read_text()
+    columns = con.sql(sql).columns
     got = rows_of_spark(job(spark, data_dir), columns)
-    want = rows_of_duck(duck(data_dir), (PKG / sql).read_text(), columns)
-    assert_same_rows(got, want, name)
+    want = rows_of_duck(con, sql, columns)
+    assert_same_rows(got, want, sql_path.stem)

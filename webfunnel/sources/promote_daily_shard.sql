@@ -1,0 +1,4 @@
+-- Every row except those of intraday shards whose daily shard exists.
+SELECT * FROM web_events AS w
+WHERE NOT (starts_with(w.shard, 'intraday_')
+           AND EXISTS (SELECT 1 FROM web_events AS d WHERE d.shard = substr(w.shard, 10)))
