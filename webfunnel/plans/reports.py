@@ -15,12 +15,13 @@ one group-level aggregate; nothing is cached or collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from webfunnel.config import DEFAULT_CONFIG, FunnelConfig
 from webfunnel.operators.rollups import (
     LANDING_CONVERSION_DIMS,
+    LANDING_DIMS,
     conversion_rollup,
     funnel_rollup,
     min_support,
@@ -34,29 +35,56 @@ from webfunnel.functions.columns import half_up
 
 
 def landing_report_from_sessions(sessions: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Landing report rows from a landing session table."""
+    """Landing report rows from a landing session table.
+
+    Traffic and conversion come from one aggregate per (entry page, date,
+    line, sub-line, tracking id) that also carries the converted sessions'
+    partial statistics; the dateless conversion figures are then pooled over
+    dates with a window on the four other dimensions. That window runs over
+    report groups (a small table), so the sessions are folded and shuffled
+    once instead of once per rollup, and the join of the two rollups becomes
+    a filter: a group needs a conversion somewhere in its dateless group.
+    """
     known = sessions.where(F.col("entry_page").isNotNull() & F.col("id_tracking").isNotNull())
-    traffic = traffic_rollup(known, cfg.mean_digits)
-    conversions = conversion_rollup(known, cfg.mean_digits)
-    joined = traffic.join(conversions, LANDING_CONVERSION_DIMS, "inner")
+    conv = F.col("is_converted")
+    conv_pv = F.when(conv, F.col("page_views"))
+    groups = known.groupBy(*LANDING_DIMS).agg(
+        F.count(F.lit(1)).alias("total_sessions"),
+        F.count_if("is_user_logged").alias("logged_sessions"),
+        F.count_if("is_progressed").alias("progressed_sessions"),
+        F.sum("page_views").alias("pv_sum"),
+        F.count("page_views").alias("pv_n"),
+        F.count_if(conv).alias("conv_n"),
+        F.count_if(conv & F.col("is_user_logged")).alias("conv_logged"),
+        F.min(conv_pv).alias("conv_min"),
+        F.max(conv_pv).alias("conv_max"),
+        F.sum(conv_pv).alias("conv_sum"),
+        F.count(conv_pv).alias("conv_pv_n"),
+    )
+    w = Window.partitionBy(*LANDING_CONVERSION_DIMS)
+    pooled = groups.select(
+        "*",
+        F.sum("conv_n").over(w).alias("converted_sessions"),
+        F.sum("conv_logged").over(w).alias("logged_converted_sessions"),
+        F.min("conv_min").over(w).alias("min_pages_to_conversion"),
+        F.max("conv_max").over(w).alias("max_pages_to_conversion"),
+        F.sum("conv_sum").over(w).alias("pooled_sum"),
+        F.sum("conv_pv_n").over(w).alias("pooled_n"),
+    )
     digits = cfg.landing_rate_digits
-    out = joined.select(
-        *LANDING_COLUMNS[:5],
+    out = pooled.where(F.col("converted_sessions") > 0).select(
+        *LANDING_DIMS,
         "total_sessions",
         "logged_sessions",
         "progressed_sessions",
-        "converted_sessions",
-        "logged_converted_sessions",
-        "average_pages_per_session",
+        F.col("converted_sessions").cast("long").alias("converted_sessions"),
+        F.col("logged_converted_sessions").cast("long").alias("logged_converted_sessions"),
+        half_up(F.col("pv_sum"), F.col("pv_n"), cfg.mean_digits).alias("average_pages_per_session"),
         "min_pages_to_conversion",
         "max_pages_to_conversion",
-        "avg_pages_to_conversion",
-        half_up(F.lit(100) * F.col("progressed_sessions"), F.col("total_sessions"), digits).alias(
-            "progression_rate"
-        ),
-        half_up(F.lit(100) * F.col("converted_sessions"), F.col("total_sessions"), digits).alias(
-            "conversion_rate"
-        ),
+        half_up(F.col("pooled_sum"), F.col("pooled_n"), cfg.mean_digits).alias("avg_pages_to_conversion"),
+        half_up(F.lit(100) * F.col("progressed_sessions"), F.col("total_sessions"), digits).alias("progression_rate"),
+        half_up(F.lit(100) * F.col("converted_sessions"), F.col("total_sessions"), digits).alias("conversion_rate"),
     )
     return min_support(out, cfg.landing_min_sessions)
 
