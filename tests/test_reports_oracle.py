@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside its code, against that SQL run
+"""Every query that has cross-check SQL beside its code, against that SQL run
 by DuckDB over the same tables. The SQL is written independently, with joins
 and row_number where the library uses fused conditional aggregates."""
 

@@ -1,7 +1,7 @@
 """From hits to sessions.
 
 Every session metric is a conditional aggregate, and all the metrics of a
-session table are computed in one ``groupBy``. The reference's CTE joins
+session table are computed in one ``groupBy``. The lookups a SQL version would join
 (tracking, intent, entry page, scope) become predicates on that aggregate,
 which keeps the whole fold to a single scan and a single session-level
 exchange. "First" values use ``earliest`` (a ``min`` over a struct led by the
