@@ -140,26 +140,32 @@ def intraday_overlap(events: DataFrame) -> DataFrame:
     of its rows have an equal row (all columns but ``shard``) in that daily
     shard.
 
-    Rows are compared through a 128-bit fingerprint of their 16 other columns
-    (two independent 64-bit hashes), so the semi-join shuffles two longs per
-    row instead of whole nested rows. The daily side is deduplicated on the
-    fingerprint first, which also bounds a hot repeated row to one entry.
+    The daily side is deduplicated, then joined on the date and a 64-bit
+    fingerprint of the other sixteen columns, which spreads the join evenly
+    (a hot repeated row is one entry after the distinct); the full rows are
+    then compared null-safely, so a fingerprint collision cannot create a
+    false match.
     """
     cols = [c for c in EVENT_COLUMNS if c != "shard"]
-    fp = F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).cast("long").alias("h2"))
+    body = F.struct(*cols)
+    fp = F.xxhash64(*cols)
     intraday = events.where(F.col("shard").startswith("intraday_")).select(
-        F.substring("shard", 10, 8).alias("day"), fp.alias("fp")
+        F.substring("shard", 10, 8).alias("day"), fp.alias("fp"), body.alias("row")
     )
     daily = (
         events.where(is_daily_shard())
-        .select(F.col("shard").alias("day"), fp.alias("fp"))
+        .select(F.col("shard").alias("d_day"), fp.alias("d_fp"), body.alias("d_row"))
         .distinct()
         .withColumn("in_daily", F.lit(True))
     )
     daily_days = events.where(is_daily_shard()).select(F.col("shard").alias("day")).distinct().withColumn(
         "has_daily", F.lit(True)
     )
-    matched = intraday.join(daily, ["day", "fp"], "left")
+    matched = intraday.join(
+        daily,
+        (intraday["day"] == daily["d_day"]) & (intraday["fp"] == daily["d_fp"]) & intraday["row"].eqNullSafe(daily["d_row"]),
+        "left",
+    )
     per_day = matched.groupBy("day").agg(
         F.count(F.lit(1)).alias("intraday_rows"),
         F.count_if(F.coalesce(F.col("in_daily"), F.lit(False))).alias("in_daily"),
