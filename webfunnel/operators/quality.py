@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from webfunnel.config import DEFAULT_CONFIG, FunnelConfig
 from webfunnel.functions.columns import (
     bag_first,
-    bag_key_count,
     local_date,
     session_key,
     strip_query,

@@ -22,15 +22,13 @@ from webfunnel.config import DEFAULT_CONFIG, FunnelConfig
 from webfunnel.operators.rollups import (
     LANDING_CONVERSION_DIMS,
     LANDING_DIMS,
-    conversion_rollup,
     funnel_rollup,
     min_support,
     order_report,
     rate,
-    traffic_rollup,
 )
 from webfunnel.operators.sessions import first_view_sessions, landing_sessions
-from webfunnel.schema import FIRST_VIEW_ONLY_COLUMNS, LANDING_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
+from webfunnel.schema import FIRST_VIEW_ONLY_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
 from webfunnel.functions.columns import half_up
 
 
