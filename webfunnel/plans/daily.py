@@ -27,7 +27,12 @@ from webfunnel.sources.report_table import (
 )
 from webfunnel.sources.shards import daily_shards, is_daily_shard, scan_previous_day, shard_for
 
-REPORTS = {LANDING: landing_page_report, FIRST_VIEW: first_view_report}
+def _first_view_unordered(events, cfg):
+    return first_view_report(events, cfg, ordered=False)
+
+
+# Reports as written to the table: no global sort, since a table keeps none.
+REPORTS = {LANDING: landing_page_report, FIRST_VIEW: _first_view_unordered}
 
 
 def report_for_day(events: DataFrame, kind: str, day, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:

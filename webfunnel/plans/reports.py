@@ -94,20 +94,25 @@ def landing_page_report(events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -
     return landing_report_from_sessions(landing_sessions(events, cfg), cfg)
 
 
-def first_view_report_from_sessions(sessions: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+def first_view_report_from_sessions(
+    sessions: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG, ordered: bool = True
+) -> DataFrame:
     report = funnel_rollup(
         sessions.where(F.col("entry_page").isNotNull()),
         mean_digits=cfg.mean_digits,
         rate_digits=cfg.first_view_rate_digits,
     )
-    return order_report(min_support(report, cfg.first_view_min_sessions)).select(*REPORT_COLUMNS)
+    report = min_support(report, cfg.first_view_min_sessions)
+    return (order_report(report) if ordered else report).select(*REPORT_COLUMNS)
 
 
-def first_view_report(events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+def first_view_report(events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG, ordered: bool = True) -> DataFrame:
     """First-view report over the shards in ``events``. Sessions are
     session-days, so over several days the result is the union of the
-    per-day reports."""
-    return first_view_report_from_sessions(first_view_sessions(events, cfg), cfg)
+    per-day reports. Rows come by date, then sessions descending; pass
+    ``ordered=False`` when writing to a table, which keeps no order, to skip
+    the global sort."""
+    return first_view_report_from_sessions(first_view_sessions(events, cfg), cfg, ordered)
 
 
 def as_report_rows(report: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ def stream_first_view_report(stream, hits_path, out_path, checkpoint, cfg: Funne
     from webfunnel.plans.reports import first_view_report_from_sessions
 
     def compute(stored: DataFrame) -> DataFrame:
-        return first_view_report_from_sessions(sessions_from_hits(stored, cfg), cfg)
+        return first_view_report_from_sessions(sessions_from_hits(stored, cfg), cfg, ordered=False)
 
     _touched_dates_job(stream, hits_path, out_path, checkpoint, compute, cfg)
 
