@@ -32,3 +32,35 @@ def split_rows(offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[i
         end = min(max(end, start + 1), rows)
         yield start, end
         start = end
+
+
+_PRIME = 0x9E3779B97F4A7C15
+_BYTE_VALUES = np.random.default_rng(1).integers(1 << 63, size=256, dtype=np.uint64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n + 1, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums of the first 0, 1, 2, ... unsigned values, modulo 2**64."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, out=sums[1:])
+    return sums
+
+
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each span of bytes, equal for equal bytes. Running sums
+    of bytes times powers of an odd number serve spans of any length."""
+    forward = _powers(_PRIME, len(raw))
+    sums = running_sums(_BYTE_VALUES[raw] * forward[:-1])
+    backward = _powers(pow(_PRIME, -1, 1 << 64), len(raw))
+    return (sums[ends] - sums[starts]) * backward[starts]
+
+
+def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true values starts and ends."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]])))
+    return edges[::2], edges[1::2]

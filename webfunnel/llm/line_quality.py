@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webfunnel.llm.batches import split_rows, text_bytes
+from webfunnel.llm.batches import running_sums, split_rows, text_bytes
 
 _UPPER, _LOWER, _DIGIT, _SPACE, _STOP, _SHOUT, _SYMBOL, _COMMA = range(8)
 
@@ -46,7 +46,7 @@ _MIX = np.random.default_rng(0).integers(1 << 62, size=256, dtype=np.uint64)
 def _repeats(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words of each line that repeat the word before them, and whether the
     line itself repeats the line before it."""
-    sums = np.concatenate([[0], np.cumsum(_MIX[raw])]).astype(np.uint64)
+    sums = running_sums(_MIX[raw])
     blank = np.concatenate([[True], raw <= 32, [True]])
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     first, past = edges[::2], edges[1::2]

@@ -3,11 +3,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webfunnel.jobs import work_dir
-from webfunnel.llm import language_id, line_quality, warc_archive
+from webfunnel.llm import decontamination, language_id, line_quality, packing, warc_archive
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +50,28 @@ def warc_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def benchmark_decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in every document, and how many of its words they cover."""
+    wanted = decontamination.phrases(table(spark, data_dir, "benchmark"))
+    found = table(spark, data_dir, "documents").select("doc_id", decontamination.contamination("text", wanted).alias("found"))
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        "found.n_hit",
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("found.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def default_tokenizer() -> str:
+    """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return packing.tokenizer_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack every document into windows of 4096 tokens."""
+    pieces = packing.pack(table(spark, data_dir, "documents"), default_tokenizer(), separator=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
