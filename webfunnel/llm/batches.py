@@ -64,3 +64,25 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of true values starts and ends."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]])))
     return edges[::2], edges[1::2]
+
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A") : ord("Z") + 1] += 32
+
+
+def words(raw: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of each word, A-Z taken as a-z, and where rows begin
+    and end among the words. ``in_word`` tells for each byte if words hold it."""
+    inside = in_word[raw]
+    starts, ends = runs(inside)
+    # A word that runs on into the next row is cut there.
+    cuts = offsets[1:-1]
+    cuts = np.unique(cuts[(cuts > 0) & (cuts < len(raw))])
+    cuts = cuts[inside[cuts] & inside[cuts - 1]]
+    starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+    return starts, ends, span_hashes(_LOWER[raw], starts, ends), np.searchsorted(starts, offsets)
+
+
+#: Bytes of words between white space.
+NOT_BLANK = np.ones(256, bool)
+NOT_BLANK[[9, 10, 11, 12, 13, 32]] = False

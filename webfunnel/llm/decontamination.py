@@ -23,26 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webfunnel.llm.batches import runs, span_hashes, split_rows, text_bytes
+from webfunnel.llm.batches import split_rows, text_bytes, words
 from webfunnel.llm.fm_index import FMIndex
 
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[ord("0") : ord("9") + 1] = _IN_WORD[ord("A") : ord("Z") + 1] = _IN_WORD[ord("a") : ord("z") + 1] = True
 _IN_WORD[0x80:] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
-
-
-def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of each word, and where rows begin and end among them."""
-    inside = _IN_WORD[raw]
-    starts, ends = runs(inside)
-    # A word that runs on into the next row is cut there.
-    cuts = offsets[1:-1]
-    cuts = np.unique(cuts[(cuts > 0) & (cuts < len(raw))])
-    cuts = cuts[inside[cuts] & inside[cuts - 1]]
-    starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
-    return starts, ends, span_hashes(_LOWER[raw], starts, ends), np.searchsorted(starts, offsets)
 
 
 @dataclass(frozen=True)
@@ -64,7 +50,7 @@ def phrases(benchmark: DataFrame, window: int = 10, max_bytes: int = 256 << 20)
     if size > max_bytes:
         raise ValueError(f"the benchmark has {size} bytes of text; the most is {max_bytes}")
     rows = items.toArrow()
-    _, _, hashes, bounds = words(*text_bytes(rows["text"].combine_chunks()))
+    _, _, hashes, bounds = words(*text_bytes(rows["text"].combine_chunks()), _IN_WORD)
     vocabulary, symbols = np.unique(hashes, return_inverse=True)
     owners: dict[tuple[int, ...], set[str]] = {}
     for item, start, end in zip(rows["item_id"].to_pylist(), bounds, bounds[1:]):
@@ -80,7 +66,7 @@ def _shard(raw: np.ndarray, offsets: np.ndarray, wanted: Phrases) -> tuple[np.nd
     """Words and hit words per row, the items found there, and the spans hit:
     row, first byte, end."""
     rows = len(offsets) - 1
-    starts, ends, hashes, bounds = words(raw, offsets)
+    starts, ends, hashes, bounds = words(raw, offsets, _IN_WORD)
     counts, items = np.diff(bounds), [[] for _ in range(rows)]
     if not wanted.windows or not len(starts):
         return counts, np.zeros(rows, int), items, []

@@ -121,11 +121,12 @@ def fit(
 def train(documents: DataFrame, max_documents: int = 4000) -> LanguageModel:
     """Learn from ``text`` and ``lang``. N-gram frequencies cover all rows; the
     regression takes at most ``max_documents`` of them, chosen by a hash of the
-    text, so what reaches the driver is bounded."""
+    text, so what reaches the driver is bounded. Without any, every text gets
+    the language ``und``."""
     known = documents.select("text", "lang").where("text is not null and lang is not null")
     frequencies, rows = document_frequencies(known)
     if not rows:
-        raise ValueError("there are no documents with a language to learn from")
+        return LanguageModel([], np.zeros(BUCKETS), np.zeros((BUCKETS, 0)))
     chance = F.xxhash64("text", "lang").bitwiseAND((1 << 30) - 1) < int(min(1.0, 1.2 * max_documents / rows) * (1 << 30))
     sample = known.where(chance).orderBy(F.xxhash64("text"), "lang").limit(max_documents).toArrow()
     return fit(sample["text"].to_pylist(), sample["lang"].to_pylist(), np.log((rows + 1) / (frequencies + 1)) + 1)
@@ -140,7 +141,7 @@ def identify(text: Column | str, model: LanguageModel) -> Column:
         best, score = np.full(len(column), len(model.languages)), np.zeros(len(column))
         for i, text in enumerate(column):
             text = text.as_py()
-            if text and any(map(str.isalpha, text)):
+            if text and model.languages and any(map(str.isalpha, text)):
                 chances = model.probabilities(text)
                 best[i], score[i] = chances.argmax(), chances.max()
         return pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(score)], ["lang", "score"])

@@ -182,6 +182,7 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = 3000) ->
     ``documents`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and
     ``quality``. Training takes at most ``max_documents`` labelled rows,
     chosen by a hash of their id, so what reaches the driver is bounded.
+    Without any, every text gets the quality 0.5.
     """
     chosen = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -192,7 +193,7 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = 3000) ->
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("quality", "ascending")])
     if not rows.num_rows:
-        raise ValueError("there are no labelled documents to learn from")
+        return LineModel(np.zeros(line_features(*text_bytes(pa.array([""])))[0].shape[1]), np.zeros((2, 2)))
     return fit(rows["text"].combine_chunks(), rows["quality"].to_numpy())
 
 

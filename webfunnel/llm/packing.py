@@ -19,6 +19,7 @@ import os
 import re
 from collections import deque
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -33,12 +34,12 @@ from webfunnel.llm.batches import split_rows, text_bytes
 #: Prices, in tokens of padding, of a cut inside a document and inside a sentence.
 SENTENCE_PRICE, TOKEN_PRICE = 4, 32
 #: Sentences of more tokens may be cut inside, every so many tokens.
-LONG_SENTENCE, STRIDE = 128, 16
+LONG_SENTENCE, STRIDE = 64, 16
 #: Windows that one run of the dynamic programme covers.
 BLOCK_WINDOWS = 256
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
-_MAX_WORDS = 400_000
+_MAX_WORDS = 1_200_000
 _PLAIN = re.compile("[\t\n\r\x20-\x7e\xc0-\xff]*")
 
 
@@ -74,6 +75,12 @@ class WordTokenizer:
         return [next(whole) if w is None else b"".join(map(find, w)) for w in plain]
 
 
+@cache
+def _tokenizer(definition: str) -> WordTokenizer:
+    """Kept by each Python worker, with the words it knows, from task to task."""
+    return WordTokenizer(definition)
+
+
 def choose_cuts(places: list[int], prices: list[int], window: int) -> tuple[list[int], list[int]]:
     """Cheapest way to reach each candidate cut.
 
@@ -125,7 +132,7 @@ def pack(documents: DataFrame, definition: str, separator: int, window: int = 40
     end = np.array([separator], "<u4").tobytes()
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = _tokenizer(shared.value)
         number = TaskContext.get().partitionId() << 36
         # Documents waiting to be packed: id, tokens packed before, tokens in all, the rest of them.
         waiting: list[tuple[int, int, int, bytes]] = []

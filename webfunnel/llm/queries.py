@@ -4,12 +4,13 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webfunnel.jobs import work_dir
-from webfunnel.llm import decontamination, language_id, line_quality, packing, warc_archive
+from webfunnel.llm import decontamination, language_id, lattice_model, license_scan, line_quality, near_duplicates, packing, warc_archive
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +76,23 @@ def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document into windows of 4096 tokens."""
     pieces = packing.pack(table(spark, data_dir, "documents"), default_tokenizer(), separator=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles; the
+    first document of each group is kept."""
+    documents = table(spark, data_dir, "documents")
+    found = near_duplicates.near_duplicates(documents, work_dir(spark, "near-duplicates"), width=3, threshold=0.85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def lattice_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; nine folds of ten train the model."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    documents = table(spark, data_dir, "documents").select("doc_id", "text", (fold(10) != 0).alias("learn"))
+    return lattice_model.score_documents(documents, model, work_dir(spark, "lattice"))
+
+
+def license_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return license_scan.license_notices(table(spark, data_dir, "documents"))
