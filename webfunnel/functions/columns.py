@@ -114,12 +114,3 @@ def local_date(ts_micros: str | Column, tz: str) -> Column:
 def local_hour(ts_micros: str | Column, tz: str) -> Column:
     """Hour 0-23 of an epoch-microsecond timestamp in time zone ``tz``."""
     return F.hour(local_wall_clock(ts_micros, tz))
-
-
-def broadcast_if_small(df, max_rows: int = 100_000):
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows,
-    otherwise unchanged (the planner then picks a shuffle join). The row
-    count is one small action, so the bound is checked, not assumed."""
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

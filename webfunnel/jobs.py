@@ -199,14 +199,10 @@ def scan_event_shards_job(spark, data_dir, start=None, end=None):
 
 
 def scan_previous_day_job(spark, data_dir, as_of=None):
-    """Daily shard of the day before ``as_of`` (default: the day after the
-    newest daily shard, so the newest shard is read)."""
+    """Daily shard of the day before ``as_of`` (default: today in UTC)."""
     from webfunnel.sources.shards import scan_previous_day
 
-    events = events_table(spark, data_dir)
-    if as_of is None:
-        as_of = default_day(events) + dt.timedelta(days=1)
-    return scan_previous_day(events, as_of)
+    return scan_previous_day(events_table(spark, data_dir), as_of)
 
 
 def dedupe_events_job(spark, data_dir):
@@ -227,8 +223,7 @@ def ingest_event_shards_job(spark, data_dir):
     from webfunnel.sources.shards import ingest_event_shards
 
     base = work_dir(spark, "ingest")
-    raw = spark.read.parquet(f"{data_dir.rstrip('/')}/web_events.parquet")
-    valid, _ = ingest_event_shards(raw, f"{base}/events", f"{base}/quarantine")
+    valid, _ = ingest_event_shards(events_table(spark, data_dir), f"{base}/events", f"{base}/quarantine")
     return valid
 
 
@@ -431,16 +426,14 @@ def _daily_run(spark, data_dir, kind, as_of, cfg):
     from webfunnel.sources.report_table import read_report_table
 
     events = events_table(spark, data_dir)
-    if as_of is None:
-        as_of = default_day(events) + dt.timedelta(days=1)
     path = _fresh_report_table(spark, data_dir, f"daily-{kind}")
     run_daily(events, path, kind, as_of, cfg)
     return read_report_table(spark, path)
 
 
 def daily_first_view_run_job(spark, data_dir, as_of=None, cfg: FunnelConfig = DEFAULT_CONFIG):
-    """Append yesterday's first-view report (default ``as_of``: the day after
-    the newest daily shard) to a copy of the report table."""
+    """Append yesterday's first-view report (default ``as_of``: today in
+    UTC) to a copy of the report table."""
     return _daily_run(spark, data_dir, "first_view", as_of, cfg)
 
 

@@ -122,6 +122,8 @@ def page_transition_rank(
         )
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"page ranks still change by {delta} after {done} steps; allow more steps or lower the damping")
     final = ranks.where(~F.col("sink"))
     in_links = edges.groupBy(F.col("dst").alias("page")).agg(F.count_distinct("src").alias("in_links"))
     return final.join(in_links, "page", "left").select(

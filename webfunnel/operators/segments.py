@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from webfunnel.config import DEFAULT_CONFIG, FunnelConfig
-from webfunnel.functions.columns import bag_first, broadcast_if_small, earliest, half_up, local_hour
+from webfunnel.functions.columns import bag_first, earliest, half_up, local_hour
 from webfunnel.operators.hits import is_in_scope, qualifying_purchases
 from webfunnel.operators.sessions import DAY_KEYS, first_view_sessions, keyed_hits, landing_sessions
 
@@ -34,9 +34,7 @@ def first_view_report_by_channel(events: DataFrame, campaigns: DataFrame, cfg: F
     that of the campaign whose code equals the session's tracking id exactly;
     ``unknown`` when none does. The campaign table is a fixed-size dimension
     (one row per code), joined to the session table."""
-    channels = broadcast_if_small(
-        campaigns.select(F.col("id_tracking").alias("code"), "channel").withColumn("known", F.lit(True))
-    )
+    channels = campaigns.select(F.col("id_tracking").alias("code"), "channel").withColumn("known", F.lit(True))
     s = _sessions(events, cfg)
     joined = s.join(channels, s["id_tracking"] == channels["code"], "left")
     channel = F.when(F.col("known").isNull(), F.lit("unknown")).otherwise(F.col("channel"))
@@ -147,11 +145,7 @@ def campaign_performance(events: DataFrame, campaigns: DataFrame, cfg: FunnelCon
         .groupBy("id_tracking")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    info = broadcast_if_small(
-        campaigns.select(F.col("id_tracking").alias("code"), "campaign_name", "channel").withColumn(
-            "known", F.lit(True)
-        )
-    )
+    info = campaigns.select(F.col("id_tracking").alias("code"), "campaign_name", "channel").withColumn("known", F.lit(True))
     out = per_code.join(revenue, "id_tracking", "left")
     out = out.join(info, out["id_tracking"] == info["code"], "left")
     return out.select(

@@ -16,7 +16,7 @@ Two session grains exist: the landing report keys a session by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from webfunnel.config import DEFAULT_CONFIG, FunnelConfig
@@ -320,32 +320,23 @@ def first_view_session_fold(hits: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG,
     )
 
 
-def page_counts(hits: DataFrame, cfg: FunnelConfig) -> DataFrame:
-    """Page views, unique page views (distinct non-NULL raw URLs) and views up
-    to the first qualifying purchase, per session-day, over in-scope page views.
+def with_first_purchase(hits: DataFrame, cfg: FunnelConfig) -> DataFrame:
+    """Every hit with the time of its session-day's first qualifying purchase.
+    The window shares its exchange with the grouping of the same session-days
+    that follows."""
+    purchase = F.when(is_qualifying_purchase(cfg), F.col("event_timestamp"))
+    return hits.withColumn("first_purchase_time", F.min(purchase).over(Window.partitionBy(*DAY_KEYS)))
 
-    The purchase times come from a hash aggregate over the few purchase hits;
-    the views, three narrow columns, are joined to them. Adaptive execution
-    broadcasts the purchase times when their measured size allows, so the
-    views are not shuffled for the join, and the counts after it are combined
-    map-side. Without a broadcast, a hot session is split by skew-join
-    handling instead of sitting in one task as it would under a window.
-    """
-    views = hits.where(is_in_scope(cfg) & (F.col("event_name") == cfg.page_view_event)).select(
-        *DAY_KEYS, "event_timestamp", "page_location"
-    )
-    purchase_times = _first_purchase_times(hits, cfg).select(*DAY_KEYS, "first_purchase_time")
-    return (
-        views.join(purchase_times, DAY_KEYS, "left")
-        .groupBy(*DAY_KEYS)
-        .agg(
-            F.count(F.lit(1)).alias("page_views"),
-            F.count_distinct("page_location").alias("unique_page_views"),
-            F.count_if(F.col("event_timestamp") <= F.col("first_purchase_time")).alias(
-                "pages_before_purchase"
-            ),
-        )
-    )
+
+def page_count_aggs(cfg: FunnelConfig) -> dict:
+    """Aggregates over hits from ``with_first_purchase``: in-scope page views,
+    distinct non-NULL raw URLs among them, and views up to the first purchase."""
+    view = is_in_scope(cfg) & (F.col("event_name") == cfg.page_view_event)
+    return {
+        "page_views": F.count_if(view),
+        "unique_page_views": F.count_distinct(F.when(view, F.col("page_location"))),
+        "pages_before_purchase": F.count_if(view & (F.col("event_timestamp") <= F.col("first_purchase_time"))),
+    }
 
 
 def first_view_sessions(
@@ -365,17 +356,10 @@ def first_view_sessions(
     progression and page counts are over in-scope hits only.
     ``keep_internal`` also returns ``entry_time`` and ``first_purchase_time``.
     """
-    hits = keyed_hits(events, cfg, cfg.first_view_events, extra)
-    sessions = first_view_session_fold(hits, cfg, extra_aggs)
-    counts = page_counts(hits, cfg)
-    out = sessions.join(counts, DAY_KEYS, "left").select(
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-            if c in ("page_views", "unique_page_views", "pages_before_purchase")
-            else F.col(c)
-            for c in FIRST_VIEW_SESSION_COLUMNS
-        ],
+    hits = with_first_purchase(keyed_hits(events, cfg, cfg.first_view_events, extra), cfg)
+    sessions = first_view_session_fold(hits, cfg, {**page_count_aggs(cfg), **(extra_aggs or {})})
+    return sessions.select(
+        *FIRST_VIEW_SESSION_COLUMNS,
         *(["entry_time", "first_purchase_time"] if keep_internal else []),
         *(extra_aggs or {}).keys(),
     )
-    return out

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webfunnel.config import DEFAULT_CONFIG, FunnelConfig
+from webfunnel.operators.hits import strict_bag_check
 from webfunnel.operators.sessions import first_view_sessions
 from webfunnel.plans.reports import first_view_report, landing_page_report
 from webfunnel.sources.report_table import (
@@ -27,6 +28,7 @@ from webfunnel.sources.report_table import (
 )
 from webfunnel.sources.shards import daily_shards, is_daily_shard, scan_previous_day, shard_for
 
+
 def _first_view_unordered(events, cfg):
     return first_view_report(events, cfg, ordered=False)
 
@@ -52,6 +54,10 @@ def run_daily(
     shard appends nothing. Under ``cfg.strict`` a bag with a repeated
     single-value key fails the run before anything is written."""
     shard = scan_previous_day(events, as_of)
+    if cfg.strict:
+        offence = strict_bag_check(shard, cfg).first()
+        if offence:
+            raise ValueError(f"a hit repeats a single-value parameter: {offence.asDict()}")
     append_report(REPORTS[kind](shard, cfg), table_path)
 
 

@@ -162,25 +162,16 @@ def sessions_from_hits(stored: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) ->
     """First-view session-days from stored flat hits (same rules as
     ``first_view_sessions``, which starts from raw rows)."""
     from webfunnel.operators.sessions import (
-        DAY_KEYS,
         FIRST_VIEW_SESSION_COLUMNS,
         first_view_session_fold,
-        page_counts,
+        page_count_aggs,
+        with_first_purchase,
     )
 
     hits = stored.where(
         F.col("event_name").isin(list(cfg.first_view_events)) & F.col("session_key").isNotNull()
     ).select(*HIT_COLUMNS)
-    sessions = first_view_session_fold(hits, cfg)
-    counts = page_counts(hits, cfg)
-    return sessions.join(counts, DAY_KEYS, "left").select(
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-            if c in ("page_views", "unique_page_views", "pages_before_purchase")
-            else F.col(c)
-            for c in FIRST_VIEW_SESSION_COLUMNS
-        ]
-    )
+    return first_view_session_fold(with_first_purchase(hits, cfg), cfg, page_count_aggs(cfg)).select(*FIRST_VIEW_SESSION_COLUMNS)
 
 
 def stream_late_hit_drop(
