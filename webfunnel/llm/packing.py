@@ -39,7 +39,7 @@ LONG_SENTENCE, STRIDE = 64, 16
 BLOCK_WINDOWS = 256
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
-_MAX_WORDS = 1_200_000
+_MAX_WORDS = 700_000
 _PLAIN = re.compile("[\t\n\r\x20-\x7e\xc0-\xff]*")
 
 
