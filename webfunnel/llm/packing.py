@@ -39,7 +39,8 @@ LONG_SENTENCE, STRIDE = 64, 16
 BLOCK_WINDOWS = 256
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
-_MAX_WORDS = 700_000
+#: Words that a tokenizer remembers; beyond that it keeps those of the texts at hand.
+_MAX_WORDS = 300_000
 _PLAIN = re.compile("[\t\n\r\x20-\x7e\xc0-\xff]*")
 
 
@@ -66,9 +67,10 @@ class WordTokenizer:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         plain = [t.lower().split() if "<|" not in t and _PLAIN.fullmatch(t) else None for t in texts]
+        present = set(chain.from_iterable(w for w in plain if w))
         if len(self.words) > _MAX_WORDS:
-            self.words.clear()
-        new = list(set(chain.from_iterable(w for w in plain if w)).difference(self.words))
+            self.words = {w: self.words[w] for w in present.intersection(self.words)}
+        new = list(present.difference(self.words))
         self.words.update(zip(new, self._encode(new)))
         whole = iter(self._encode([t for t, w in zip(texts, plain) if w is None]))
         find = self.words.__getitem__
