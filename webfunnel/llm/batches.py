@@ -14,7 +14,12 @@ SLICE_BYTES = 2 << 20
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all rows, and the offsets where rows begin and end. A
-    null row is empty."""
+    null row is empty.
+
+    Called once a batch, so here the worker also gives back the memory of
+    earlier batches, which Arrow would keep.
+    """
+    pa.default_memory_pool().release_unused()
     if column.null_count:
         column = column.fill_null("")
     column = column.cast(pa.large_string())
