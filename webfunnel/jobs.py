@@ -219,11 +219,10 @@ def promote_daily_shard_job(spark, data_dir):
 
 def ingest_event_shards_job(spark, data_dir):
     """Load the export into a shard-partitioned table with a quarantine, in a
-    fresh folder; returns the loaded table."""
+    fresh folder; returns the valid rows."""
     from webfunnel.sources.shards import ingest_event_shards
 
-    base = work_dir(spark, "ingest")
-    valid, _ = ingest_event_shards(events_table(spark, data_dir), f"{base}/events", f"{base}/quarantine")
+    valid, _ = ingest_event_shards(events_table(spark, data_dir), f"{work_dir(spark, 'ingest')}/events")
     return valid
 
 

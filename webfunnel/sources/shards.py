@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from webfunnel.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
@@ -137,46 +138,24 @@ def validate_events(events: DataFrame) -> DataFrame:
     return events.withColumn("reason", reason)
 
 
-def _quarantine_schema():
-    from pyspark.sql.types import StringType, StructField, StructType
+def ingest_event_shards(raw: DataFrame, table_path: str) -> tuple[DataFrame, DataFrame]:
+    """Load export rows into the table at ``table_path``, partitioned by
+    ``shard``. Returns its valid rows and its quarantine, as
+    :func:`read_ingested` does.
 
-    fields = [f for f in EVENT_SCHEMA.fields if f.name != "shard"]
-    return StructType(fields + [StructField("reason", StringType()), StructField("shard", StringType())])
-
-
-def ingest_event_shards(raw: DataFrame, table_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Load export rows into the event table partitioned by ``shard``.
-
-    Valid rows are written with dynamic partition overwrite, so re-ingesting a
-    shard replaces exactly that shard's folder and leaves the others alone.
-    Invalid rows go, unchanged and with a ``reason``, to the quarantine table,
-    partitioned the same way. Every input row lands in exactly one of the two.
-    Returns the two tables as read back from storage.
+    Every row lands in exactly one of the two. Both parts of a shard lie in one
+    partition, told apart by ``reason``, so a shard delivered again replaces
+    both at once, even where all its rows were mended or all are now broken.
+    Other shards stay as they are.
     """
     checked = validate_events(raw.select(*EVENT_COLUMNS))
-    spark = raw.sparkSession
-    writer_conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(writer_conf, None)
-    spark.conf.set(writer_conf, "dynamic")
-    try:
-        (
-            checked.where(F.col("reason").isNull())
-            .drop("reason")
-            .write.mode("overwrite")
-            .partitionBy("shard")
-            .parquet(table_path)
-        )
-        (
-            checked.where(F.col("reason").isNotNull())
-            .write.mode("overwrite")
-            .partitionBy("shard")
-            .parquet(quarantine_path)
-        )
-    finally:
-        if previous is None:
-            spark.conf.unset(writer_conf)
-        else:
-            spark.conf.set(writer_conf, previous)
-    valid = read_events(spark, table_path)
-    quarantine = spark.read.schema(_quarantine_schema()).parquet(quarantine_path)
-    return valid.select(*EVENT_COLUMNS), quarantine
+    checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(table_path)
+    return read_ingested(raw.sparkSession, table_path)
+
+
+def read_ingested(spark: SparkSession, table_path: str) -> tuple[DataFrame, DataFrame]:
+    """Valid rows of a loaded table, and its quarantined rows with the
+    ``reason`` each was refused for."""
+    table = spark.read.schema(StructType([*EVENT_SCHEMA.fields, StructField("reason", StringType())])).parquet(table_path)
+    valid = table.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+    return valid, table.where(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason")
