@@ -15,9 +15,8 @@ PKG = Path(jobs.__file__).parent
 SQL_FILES = sorted(PKG.rglob("*.sql"))
 
 
-@pytest.mark.parametrize("sql_path", SQL_FILES, ids=[p.stem for p in SQL_FILES])
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_sql(spark, sql_path, folder):
+def compare(spark, sql_path, folder):
+    """Compare a job with its SQL; returns how many rows both have."""
     data_dir = str(data_root() / folder)
     job = getattr(jobs, f"{sql_path.stem}_job")
     con = duck(data_dir)
@@ -26,3 +25,15 @@ def test_matches_sql(spark, sql_path, folder):
     got = rows_of_spark(job(spark, data_dir), columns)
     want = rows_of_duck(con, sql, columns)
     assert_same_rows(got, want, sql_path.stem)
+    return len(want)
+
+
+@pytest.mark.parametrize("sql_path", SQL_FILES, ids=[p.stem for p in SQL_FILES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_sql(spark, sql_path, folder):
+    compare(spark, sql_path, folder)
+
+
+@pytest.mark.parametrize("name", ["multi_day_first_view_report", "multi_day_landing_report"])
+def test_reports_with_groups_over_their_thresholds(spark, name):
+    assert compare(spark, PKG / f"plans/{name}.sql", "sf0.1") > 30

@@ -66,7 +66,7 @@ def half_up(numerator: Column, denominator: Column, digits: int) -> Column:
     scale = 10**digits
     n = numerator.cast("long")
     d = denominator.cast("long")
-    q = F.floor((F.lit(2 * scale) * n + d) / (F.lit(2) * d))
+    q = F.call_function("div", F.lit(2 * scale) * n + d, F.lit(2) * d)
     return F.when(d != 0, (q / F.lit(scale)).cast("double"))
 
 

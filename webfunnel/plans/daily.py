@@ -104,16 +104,6 @@ def materialize_first_view_sessions(
     partitioned by ``event_date``. Dynamic partition overwrite replaces the
     dates computed and leaves every other date untouched, so a re-run gives
     the same table."""
-    spark = events.sparkSession
     rng = events.where(is_daily_shard() & F.col("shard").between(shard_for(first), shard_for(last)))
     sessions = first_view_sessions(rng, cfg)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        sessions.write.mode("overwrite").partitionBy("event_date").parquet(path)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    sessions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from webfunnel.config import DEFAULT_CONFIG, FunnelConfig
 from webfunnel.operators.rollups import (
+    FIRST_VIEW_DIMS,
     LANDING_CONVERSION_DIMS,
     LANDING_DIMS,
     funnel_rollup,
@@ -95,24 +96,30 @@ def landing_page_report(events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -
 
 
 def first_view_report_from_sessions(
-    sessions: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG, ordered: bool = True
+    sessions: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG, ordered: bool = True, dims: list[str] = FIRST_VIEW_DIMS
 ) -> DataFrame:
+    """First-view report rows from a session table, one per group of ``dims``:
+    any columns of the table, ``event_date`` among them."""
     report = funnel_rollup(
         sessions.where(F.col("entry_page").isNotNull()),
+        dims,
         mean_digits=cfg.mean_digits,
         rate_digits=cfg.first_view_rate_digits,
     )
     report = min_support(report, cfg.first_view_min_sessions)
-    return (order_report(report) if ordered else report).select(*REPORT_COLUMNS)
+    own = [c for c in dims if c not in REPORT_COLUMNS]
+    return (order_report(report) if ordered else report).select(*own, *(c for c in REPORT_COLUMNS if c in report.columns))
 
 
-def first_view_report(events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG, ordered: bool = True) -> DataFrame:
+def first_view_report(
+    events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG, ordered: bool = True, dims: list[str] = FIRST_VIEW_DIMS
+) -> DataFrame:
     """First-view report over the shards in ``events``. Sessions are
     session-days, so over several days the result is the union of the
     per-day reports. Rows come by date, then sessions descending; pass
     ``ordered=False`` when writing to a table, which keeps no order, to skip
-    the global sort."""
-    return first_view_report_from_sessions(first_view_sessions(events, cfg), cfg, ordered)
+    the global sort. ``dims`` sets the columns to group by."""
+    return first_view_report_from_sessions(first_view_sessions(events, cfg), cfg, ordered, dims)
 
 
 def as_report_rows(report: DataFrame) -> DataFrame:

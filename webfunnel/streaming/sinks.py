@@ -17,22 +17,9 @@ from pyspark.sql import functions as F
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to ``path`` under ``batch_id``,
     replacing any rows an earlier attempt of the same batch wrote."""
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .partitionBy("batch_id", *(partition_by or []))
-            .parquet(path)
-        )
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch_id", *(partition_by or [])).parquet(path)
 
 
 def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
