@@ -39,14 +39,17 @@ LONG_SENTENCE, STRIDE = 64, 16
 BLOCK_WINDOWS = 256
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
-#: Words that a tokenizer remembers; beyond that it keeps those of the texts at hand.
+#: Words that a tokenizer remembers; beyond that it keeps those met again since it last forgot some.
 _MAX_WORDS = 300_000
 _PLAIN = re.compile("[\t\n\r\x20-\x7e\xc0-\xff]*")
+#: A word up to its last letter or digit, and the marks after that.
+_STEM_MARKS = re.compile(r"(.*[^\W_])?(.*)")
 
 
 class WordTokenizer:
     """Token ids of whole texts by a tokenizer that never joins characters
-    across white space, so each distinct word is tokenised once.
+    across white space, nor letters or digits with the punctuation after them,
+    so each distinct word is tokenised once.
 
     Texts with characters whose treatment depends on their surroundings, or
     with what could be a special token, go to the tokenizer whole.
@@ -57,7 +60,8 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {"": b""}
+        self.met_again: set[str] = set()
         size = self.tokenizer.get_vocab_size()
         tokens = (self.tokenizer.id_to_token(i) or "" for i in range(size))
         self.sentence_end = np.array([t.removesuffix("</w>")[-1:] in (".", "!", "?") and t.endswith("</w>") for t in tokens])
@@ -65,13 +69,21 @@ class WordTokenizer:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, new: set[str]) -> None:
+        parts = [_STEM_MARKS.fullmatch(w).groups("") for w in new]
+        unknown = list(set(chain.from_iterable(parts)).difference(self.words))
+        self.words.update(zip(unknown, self._encode(unknown)))
+        self.words.update({stem + marks: self.words[stem] + self.words[marks] for stem, marks in parts})
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         plain = [t.lower().split() if "<|" not in t and _PLAIN.fullmatch(t) else None for t in texts]
         present = set(chain.from_iterable(w for w in plain if w))
+        new = present.difference(self.words)
+        self.met_again.update(present.difference(new))
         if len(self.words) > _MAX_WORDS:
-            self.words = {w: self.words[w] for w in present.intersection(self.words)}
-        new = list(present.difference(self.words))
-        self.words.update(zip(new, self._encode(new)))
+            self.words = {"": b""} | {w: self.words[w] for w in self.met_again}
+            self.met_again.clear()
+        self._learn(new)
         whole = iter(self._encode([t for t, w in zip(texts, plain) if w is None]))
         find = self.words.__getitem__
         return [next(whole) if w is None else b"".join(map(find, w)) for w in plain]
@@ -123,7 +135,8 @@ def _candidates(ids: np.ndarray, document_ends: np.ndarray, sentence_end: np.nda
 
 def pack(documents: DataFrame, definition: str, separator: int, window: int = 4096) -> DataFrame:
     """Pack ``doc_id`` and ``text``. ``definition`` is the JSON text of a
-    tokenizer that drops white space.
+    tokenizer that drops white space and splits words from the punctuation
+    after them.
 
     One row per piece of a document in a window: ``start`` is the number of
     the document's tokens before it, ``ids`` its tokens as little-endian 32-bit
