@@ -3,6 +3,7 @@ numpy views of their UTF-8 bytes."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,14 +13,19 @@ import pyarrow as pa
 SLICE_BYTES = 2 << 20
 
 
+#: Hands the C library's free memory back to the system, where it can.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: 0)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all rows, and the offsets where rows begin and end. A
     null row is empty.
 
     Called once a batch, so here the worker also gives back the memory of
-    earlier batches, which Arrow would keep.
+    earlier batches and earlier jobs, which Arrow and the C library would keep.
     """
     pa.default_memory_pool().release_unused()
+    _trim(0)
     if column.null_count:
         column = column.fill_null("")
     column = column.cast(pa.large_string())
