@@ -59,7 +59,7 @@ def duck(data_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("web_events", "report_history", "tracking_campaigns", "events"):
+    for name in ("web_events", "report_history", "tracking_campaigns", "events", "event_items", "report_versions"):
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

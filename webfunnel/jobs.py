@@ -38,6 +38,11 @@ def campaigns_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tracking_campaigns")
 
 
+def items_table(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Products of shop hits in the daily shards from ``start`` to ``end`` (default: all)."""
+    return scan_event_shards(read_table(spark, data_dir, "event_items"), start or "00000000", end or "99999999")
+
+
 def default_day(events: DataFrame) -> dt.date:
     """Newest day with a daily shard."""
     bounds = daily_shard_bounds(events)
@@ -615,3 +620,80 @@ def stream_late_hit_drop_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG
     out, ckpt, _ = _stream_dirs(spark, "stream-late")
     stream_late_hit_drop(event_stream(spark, data_dir), out, ckpt, cfg=cfg)
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------------------
+# Products, visitors, pages and corrections
+
+
+def product_funnel_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Funnel, units and revenue of each product."""
+    from webfunnel.operators.shop import product_funnel
+
+    return product_funnel(items_table(spark, data_dir, start, end), cfg)
+
+
+def abandoned_carts_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Customers to remind of their cart."""
+    from webfunnel.operators.shop import abandoned_carts
+
+    return abandoned_carts(day_range(spark, data_dir), items_table(spark, data_dir), cfg)
+
+
+def visitor_retention_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Visitors who come back, per first day and days since."""
+    from webfunnel.operators.visitors import visitor_retention
+
+    return visitor_retention(day_range(spark, data_dir), cfg)
+
+
+def order_campaign_attribution_job(spark, data_dir, start=None, end=None, lookback_days: int = 7, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """First and last campaign before each order."""
+    from webfunnel.operators.visitors import order_campaign_attribution
+
+    return order_campaign_attribution(day_range(spark, data_dir, start, end), day_range(spark, data_dir), lookback_days, cfg)
+
+
+def page_performance_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Entrances, exits and time on page."""
+    from webfunnel.operators.visitors import page_performance
+
+    return page_performance(day_range(spark, data_dir, start, end), cfg)
+
+
+def session_path_lengths_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Page views before conversion, per entry page."""
+    from webfunnel.operators.segments import session_path_lengths
+
+    return session_path_lengths(day_range(spark, data_dir, start, end), cfg)
+
+
+def landing_sessions_by_device_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Landing sessions per device category."""
+    from webfunnel.operators.segments import landing_sessions_by_device
+
+    return landing_sessions_by_device(day_range(spark, data_dir, start, end), cfg)
+
+
+def custom_dimension_report_job(
+    spark, data_dir, start=None, end=None, min_sessions: int = 10,
+    dimensions=("user_properties.client_type", "device.category", "event_params.page_title"), cfg: FunnelConfig = DEFAULT_CONFIG,
+):
+    """First-view funnel by fields that the caller names."""
+    from webfunnel.operators.segments import custom_dimension_report
+
+    return custom_dimension_report(day_range(spark, data_dir, start, end), list(dimensions), min_sessions, cfg)
+
+
+def current_report_job(spark, data_dir):
+    """Reports as their latest runs wrote them."""
+    from webfunnel.operators.history import current_report
+
+    return current_report(read_table(spark, data_dir, "report_versions"))
+
+
+def refile_late_events_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """The export with late hits in the shards of their own days."""
+    from webfunnel.sources.shards import refile_late_events
+
+    return refile_late_events(events_table(spark, data_dir), cfg.local_time_zone)

@@ -131,3 +131,14 @@ def conversion_rate_change(report: DataFrame) -> DataFrame:
         F.lag("event_date").over(w).alias("previous_date"),
         F.lag("conversion_rate").over(w).alias("previous_conversion_rate"),
     ).withColumn("change", F.col("conversion_rate") - F.col("previous_conversion_rate"))
+
+
+def current_report(versions: DataFrame) -> DataFrame:
+    """The rows that the latest run of each report kind and date wrote, repeats
+    of a retried write once, with the number of ``runs`` there were. Groups
+    that only earlier runs list are stale and go."""
+    group = Window.partitionBy("report_kind", "event_date")
+    rows = versions.distinct().select(
+        "*", F.size(F.collect_set("run_at").over(group)).cast("long").alias("runs"), F.max("run_at").over(group).alias("latest")
+    )
+    return rows.where(F.col("run_at").eqNullSafe(F.col("latest"))).drop("latest")

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from webfunnel.config import DEFAULT_CONFIG, FunnelConfig
-from webfunnel.functions.columns import bag_first, earliest, half_up, local_hour
+from webfunnel.functions.columns import bag_first, bag_greatest, earliest, half_up, local_hour
 from webfunnel.operators.hits import is_in_scope, qualifying_purchases
+from webfunnel.operators.rollups import funnel_rollup, min_support, order_report
 from webfunnel.operators.sessions import DAY_KEYS, first_view_sessions, keyed_hits, landing_sessions
 
 
@@ -287,3 +288,69 @@ def report_session_reconciliation(events: DataFrame, day, cfg: FunnelConfig = DE
         F.count_if(~ina & inb).alias("first_view_only"),
     )
     return counts.select(F.lit(day).cast("date").alias("event_date"), "*")
+
+
+def session_path_lengths(events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How many in-scope page views converted sessions of each entry page took
+    up to their purchase, with shares and running shares."""
+    lengths = (
+        _sessions(events, cfg)
+        .where("is_converted")
+        .groupBy("entry_page", F.col("pages_before_purchase").alias("page_views_before"))
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    page = Window.partitionBy("entry_page")
+    total = F.sum("sessions").over(page)
+    return lengths.select(
+        "*",
+        _rate(F.col("sessions"), total).alias("share"),
+        _rate(F.sum("sessions").over(page.orderBy("page_views_before")), total).alias("cumulative_share"),
+    )
+
+
+def landing_sessions_by_device(events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Landing sessions with a known entry page and tracking id, per date,
+    device category of the earliest ``session_start``, line and sub-line. A
+    session that runs over midnight counts in each of its daily shards."""
+    start = earliest(F.col("event_name") == cfg.session_start_event, F.col("event_timestamp"), device=F.col("device_category"))
+    sessions = landing_sessions(
+        events, cfg, extra={"device_category": F.col("device.category")}, extra_aggs={"start": start}, each_shard=True
+    )
+    total = F.count(F.lit(1))
+    return (
+        sessions.where(F.col("entry_page").isNotNull() & F.col("id_tracking").isNotNull())
+        .groupBy("event_date", F.col("start.device").alias("device_category"), "univers_affichage", "sous_univers")
+        .agg(
+            total.alias("total_sessions"),
+            F.count_if("is_user_logged").alias("logged_sessions"),
+            F.count_if("is_progressed").alias("progressed_sessions"),
+            F.count_if("is_converted").alias("converted_sessions"),
+            half_up(F.sum("page_views"), F.count("page_views"), cfg.mean_digits).alias("average_pages_per_session"),
+            _rate(F.count_if("is_progressed"), total, cfg.landing_rate_digits).alias("progression_rate"),
+            _rate(F.count_if("is_converted"), total, cfg.landing_rate_digits).alias("conversion_rate"),
+        )
+    )
+
+
+def custom_dimension_report(
+    events: DataFrame, dimensions: list[str], min_sessions: int | None = None, cfg: FunnelConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """First-view funnel per date and any fields of the export.
+
+    A dimension is ``event_params.K`` or ``user_properties.K`` for the
+    parameter ``K``, or a field such as ``device.category``; its column has the
+    name after the dot. Like the entry page, it comes from the session's
+    earliest in-scope hit. Groups of fewer than ``min_sessions`` are hidden.
+    """
+    values = {}
+    for dimension in dimensions:
+        group, name = dimension.split(".", 1)
+        read = {"event_params": bag_greatest, "user_properties": bag_first}.get(group)
+        values[name] = read(group, name) if read else F.col(group)[name]
+    raw = {f"dimension {name}": value for name, value in values.items()}
+    picked = earliest(is_in_scope(cfg), F.col("event_timestamp"), **{name: F.col(f"dimension {name}") for name in values})
+    sessions = _sessions(events, cfg, extra=raw, extra_aggs={"picked": picked})
+    metrics = ["is_user_logged", "is_progressed", "is_converted", "page_views", "unique_page_views", "pages_before_purchase"]
+    sessions = sessions.select("event_date", *[F.col("picked")[name].alias(name) for name in values], *metrics)
+    report = funnel_rollup(sessions, ["event_date", *values], cfg.mean_digits, cfg.first_view_rate_digits)
+    return order_report(min_support(report, cfg.first_view_min_sessions if min_sessions is None else min_sessions))

@@ -189,7 +189,13 @@ LANDING_SESSION_COLUMNS = [
 ]
 
 
-def landing_sessions(events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+def landing_sessions(
+    events: DataFrame,
+    cfg: FunnelConfig = DEFAULT_CONFIG,
+    extra: dict | None = None,
+    extra_aggs: dict | None = None,
+    each_shard: bool = False,
+) -> DataFrame:
     """Landing-page sessions: one row per session key that has a
     ``session_start`` hit and an in-scope hit, over all the shards given.
 
@@ -199,11 +205,13 @@ def landing_sessions(events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> D
     Login, progression and page views are taken over all hits; page views
     count ``page_view`` hits that have a URL and are NULL without any
     ``page_view``. Internal testers and cookieless users are excluded.
+    ``each_shard`` folds every shard on its own, as separate daily runs would.
     """
-    hits = keyed_hits(exclude_user_prefix(events, cfg), cfg)
+    extra_aggs = extra_aggs or {}
+    hits = keyed_hits(exclude_user_prefix(events, cfg), cfg, extra=extra)
     ts = F.col("event_timestamp")
     pv = F.col("event_name") == cfg.page_view_event
-    folded = hits.groupBy("session_key").agg(
+    folded = hits.groupBy("session_key", *["shard"] * each_shard).agg(
         earliest(
             F.col("event_name") == cfg.session_start_event,
             ts,
@@ -224,6 +232,7 @@ def landing_sessions(events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> D
         F.count_if(pv).alias("pv_hits"),
         F.count(F.when(pv, F.col("page_location"))).alias("pv_with_url"),
         F.bool_or(is_qualifying_purchase(cfg)).alias("is_converted"),
+        *[c.alias(n) for n, c in extra_aggs.items()],
     )
     return folded.where(F.col("entry").isNotNull() & F.col("scope").isNotNull()).select(
         "session_key",
@@ -237,6 +246,7 @@ def landing_sessions(events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> D
         "is_progressed",
         F.when(F.col("pv_hits") > 0, F.col("pv_with_url")).cast("long").alias("page_views"),
         "is_converted",
+        *extra_aggs,
     )
 
 

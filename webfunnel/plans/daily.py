@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from webfunnel.config import DEFAULT_CONFIG, FunnelConfig
 from webfunnel.operators.hits import strict_bag_check
 from webfunnel.operators.sessions import first_view_sessions
-from webfunnel.plans.reports import first_view_report, landing_page_report
+from webfunnel.plans.reports import as_report_rows, first_view_report, landing_page_report
 from webfunnel.sources.report_table import (
     FIRST_VIEW,
     LANDING,
@@ -107,3 +107,14 @@ def materialize_first_view_sessions(
     rng = events.where(is_daily_shard() & F.col("shard").between(shard_for(first), shard_for(last)))
     sessions = first_view_sessions(rng, cfg)
     sessions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
+
+
+def run_between_tables(spark: SparkSession, source: str, target: str, day, cfg: FunnelConfig = DEFAULT_CONFIG) -> None:
+    """Append both reports of ``day`` to the catalog table ``target``, read from
+    the catalog table ``source``. Columns are bound by name whatever their order
+    in the target. Both reports go in with one insert; an unknown table fails
+    before anything is written, and a missing shard adds nothing."""
+    columns = spark.table(target).columns
+    events = daily_shards(spark.table(source), day)
+    rows = as_report_rows(landing_page_report(events, cfg)).unionByName(as_report_rows(first_view_report(events, cfg, ordered=False)))
+    rows.select(*columns).write.insertInto(target)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from webfunnel.functions.columns import local_date
 from webfunnel.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 DAILY_SHARD_PATTERN = r"^[0-9]{8}$"
@@ -159,3 +160,15 @@ def read_ingested(spark: SparkSession, table_path: str) -> tuple[DataFrame, Data
     table = spark.read.schema(StructType([*EVENT_SCHEMA.fields, StructField("reason", StringType())])).parquet(table_path)
     valid = table.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
     return valid, table.where(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason")
+
+
+def refile_late_events(events: DataFrame, time_zone: str = "Europe/Paris") -> DataFrame:
+    """Rows of daily shards that are filed under a later day than they happened
+    on, moved to their own day's shard where that exists. A shard made of late
+    rows alone would pass for a whole day, so none is created. Applying it
+    twice changes nothing more. Only the names of shards reach the driver."""
+    days = [r["shard"] for r in events.select("shard").where(is_daily_shard()).distinct().collect()]
+    own = F.date_format(local_date("event_timestamp", time_zone), "yyyyMMdd")
+    late = F.coalesce(is_daily_shard() & (F.col("event_date") > own) & own.isin(days), F.lit(False))
+    moved = {name: F.when(late, own).otherwise(F.col(name)) for name in ("event_date", "shard")}
+    return events.withColumns(moved)
