@@ -22,6 +22,7 @@ from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 from pathlib import Path
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -67,11 +68,12 @@ class WordTokenizer:
         self.sentence_end = np.array([t.removesuffix("</w>")[-1:] in (".", "!", "?") and t.endswith("</w>") for t in tokens])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [pack_ids(f"<{len(ids)}I", *ids) if len(ids := e.ids) < 32 else np.array(ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: set[str]) -> None:
-        parts = [_STEM_MARKS.fullmatch(w).groups("") for w in new]
-        unknown = list(set(chain.from_iterable(parts)).difference(self.words))
+        bare = set(filter(str.isalnum, new))
+        parts = [_STEM_MARKS.fullmatch(w).groups("") for w in new.difference(bare)]
+        unknown = list(bare.union(chain.from_iterable(parts)).difference(self.words))
         self.words.update(zip(unknown, self._encode(unknown)))
         self.words.update({stem + marks: self.words[stem] + self.words[marks] for stem, marks in parts})
 
