@@ -241,3 +241,38 @@ def test_propensity_quality(spark):
     ).agg(F.avg(F.col("is_converted").cast("double"))).first()[0]
     mean = joined.agg(F.avg("score")).first()[0]
     assert abs(mean - share) <= 0.05
+
+
+def test_late_hits_are_dropped_and_every_session_closes(spark, tmp_path):
+    from webfunnel.schema import EVENT_SCHEMA
+    from webfunnel.streaming.jobs import closing_hit, event_stream, stream_late_hit_drop
+
+    def hits(*rows):  # made-up hits: cookie, session id, minute
+        def event(cookie, session, minute):
+            known = {"user_pseudo_id": cookie, "event_timestamp": minute * 60_000_000, "event_name": "page_view"}
+            return tuple(known.get(f.name) for f in EVENT_SCHEMA), session
+
+        made = spark.createDataFrame([event(*r)[0] for r in rows], EVENT_SCHEMA)
+        ids = F.create_map(*(F.lit(x) for r in rows for x in (r[2] * 60_000_000, r[1])))
+        entry = EVENT_SCHEMA["event_params"].dataType
+        params = F.from_json(F.concat(F.lit('[{"key": "ga_session_id", "value": {"int_value": '), ids[F.col("event_timestamp")], F.lit("}}]")), entry)
+        return made.withColumn("event_params", params)
+
+    # The shared cookie never pauses for 30 minutes, its two sessions do.
+    first = hits(("shared", 1, 1000), ("shared", 2, 1020), ("shared", 1, 1010), ("a", 3, 1300))
+    second = hits(("late", 4, 1001), ("on time", 5, 1290), ("a", 3, 1310))
+    folder, out, checkpoint = (str(tmp_path / n) for n in ("in", "out", "checkpoint"))
+    for delivery in (first, second, closing_hit(first.unionByName(second))):
+        delivery.write.mode("append").parquet(folder)
+        stream_late_hit_drop(event_stream(spark, folder, "*.parquet"), out, checkpoint)
+    got = sorted((r["session_key"], r["hits"]) for r in spark.read.parquet(out).collect())
+    assert got == [("a-3", 2), ("on time-5", 1), ("shared-1", 2), ("shared-2", 1)]
+
+
+def test_late_hit_job_emits_the_last_sessions(spark, sf0001):
+    from webfunnel.sources.shards import promote_daily_shard
+
+    events = promote_daily_shard(jobs.events_table(spark, sf0001)).where("user_pseudo_id IS NOT NULL")
+    last = events.agg(F.max("event_timestamp")).first()[0]
+    ends = jobs.stream_late_hit_drop_job(spark, sf0001).agg(F.max(F.unix_micros("session_end"))).first()[0]
+    assert ends == last + 30 * 60_000_000

@@ -15,6 +15,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from webfunnel.config import DEFAULT_CONFIG, FunnelConfig
 from webfunnel.sources.shards import (
@@ -615,10 +616,18 @@ def stream_entry_page_sessions_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_
 
 
 def stream_late_hit_drop_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
-    from webfunnel.streaming.jobs import event_stream, stream_late_hit_drop
-
-    out, ckpt, _ = _stream_dirs(spark, "stream-late")
-    stream_late_hit_drop(event_stream(spark, data_dir), out, ckpt, cfg=cfg)
+    """Deliver the export shard by shard, as it arrived, each as one batch; then
+    close the sessions still open. Superseded intraday copies are left out."""
+    from webfunnel.sources.shards import promote_daily_shard
+    from webfunnel.streaming.jobs import closing_hit, event_stream, stream_late_hit_drop
+
+    out, ckpt, arrived = _stream_dirs(spark, "stream-late")
+    events = promote_daily_shard(events_table(spark, data_dir))
+    shards = [r["shard"] for r in events.select("shard").distinct().collect()]
+    deliveries = [events.where(F.col("shard").eqNullSafe(s)) for s in sorted(shards, key=lambda s: (s or "")[-8:])]
+    for delivery in [*deliveries, closing_hit(events)]:
+        delivery.write.mode("append").parquet(arrived)
+        stream_late_hit_drop(event_stream(spark, arrived, "*.parquet"), out, ckpt, cfg=cfg)
     return spark.read.parquet(out)
 
 

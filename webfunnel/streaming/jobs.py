@@ -182,22 +182,24 @@ def stream_late_hit_drop(
     lateness: str = "2 hours",
     cfg: FunnelConfig = DEFAULT_CONFIG,
 ) -> None:
-    """Sessionise hits by inactivity gap per cookie with an event-time
-    watermark: state for a session is dropped once the watermark passes its
-    end, and hits older than the watermark are dropped. Emits each closed
-    session once (append mode): cookie, window, hits, page views and
-    purchases."""
+    """Sessionise hits by inactivity gap within each session key, with an
+    event-time watermark: state for a session is dropped once the watermark
+    passes its end, and hits older than the watermark are dropped. A cookie
+    shared by many visitors never pauses, its session keys do. Hits without a
+    session id stay together per cookie. Emits each closed session once (append
+    mode): cookie, key, window, hits, page views and purchases."""
     hits = flatten_hits(stream, cfg, {"user_pseudo_id": F.col("user_pseudo_id")}).where(
         F.col("user_pseudo_id").isNotNull()
     )
     timed = hits.withColumn("event_time", F.timestamp_micros("event_timestamp")).withWatermark("event_time", lateness)
-    sessions = timed.groupBy("user_pseudo_id", F.session_window("event_time", gap).alias("session")).agg(
+    sessions = timed.groupBy("user_pseudo_id", "session_key", F.session_window("event_time", gap).alias("session")).agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_if(F.col("event_name") == cfg.page_view_event).alias("page_views"),
         F.count_if(F.col("event_name") == cfg.purchase_event).alias("purchases"),
     )
     out = sessions.select(
         "user_pseudo_id",
+        "session_key",
         F.col("session.start").alias("session_start"),
         F.col("session.end").alias("session_end"),
         "hits",
@@ -205,3 +207,14 @@ def stream_late_hit_drop(
         "purchases",
     )
     _run(out.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint)
+
+
+def closing_hit(events: DataFrame, gap: str = "30 minutes", lateness: str = "2 hours") -> DataFrame:
+    """A hit so long after all of ``events`` that the watermark closes their
+    sessions. Its own session stays open and is never emitted. Only for input
+    that is complete: hits that arrive after it are too late."""
+    last = F.timestamp_micros(F.max("event_timestamp")) + F.expr(f"INTERVAL {gap}") + F.expr(f"INTERVAL {lateness}")
+    known = {"event_timestamp": F.unix_micros("last") + 1_000_000, "user_pseudo_id": F.lit("end of input")}
+    return events.agg(last.alias("last")).where("last IS NOT NULL").select(
+        *(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA)
+    )
