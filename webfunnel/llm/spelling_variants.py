@@ -7,9 +7,14 @@ the other. They are found by their pairs of neighbouring letters, called grams:
 1. The prefix of a word is its three rarest grams. Dynamic programming chooses
    two of them that do not overlap and are rarest together: its pivots.
 2. One edit spoils at most one pivot. The other one stands in the near word too,
-   in that word's own prefix or the other way round, and moves by one place at
-   most. So pivots are joined with prefixes on gram, place and length of word.
-3. The edit distance of every such pair decides.
+   in that word's own prefix or the other way round. If the edit comes before
+   the second pivot, that pivot moves with the length of the word and keeps the
+   letters after it; if it comes later, the first pivot keeps its place and the
+   letters before it. So pivots are joined with prefixes on gram, place, length
+   of word and those letters.
+3. The edit distance of every such pair decides. It is only computed where the
+   letters that occur an odd number of times differ by two at most, as one edit
+   changes no more.
 
 Letters are those of the Latin-1 alphabet; only A-Z is lower-cased. Null and
 empty texts have no words, repeated rows count again, an empty table gives no
@@ -20,6 +25,7 @@ smallest in code-point order wins.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -33,8 +39,8 @@ from webfunnel.llm.components import stored
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 #: Distinct words that a task counts before it hands them on.
 _HELD_WORDS = 200_000
-#: A pivot's shift of place and the change in length it goes with: replaced, inserted, deleted.
-SHIFTS = [(0, 0), (0, 1), (1, 1), (0, -1), (-1, -1)]
+#: Change in length by an edit: deleted, replaced, inserted.
+CHANGES = (-1, 0, 1)
 
 
 def lower_ascii(word: str) -> str:
@@ -102,6 +108,30 @@ def prefix_and_pivots(word: str, ranks: dict[str, int], pivots: int = 2) -> tupl
     return prefix, chosen[-1][pivots][1]
 
 
+def _key(gram: int, place: int, size: int, spared: str, after: bool) -> int:
+    return gram << 32 | zlib.crc32(f"{place} {size} {after} {spared}".encode())
+
+
+def prefix_keys(word: str, prefix: list[tuple[int, int]]) -> list[int]:
+    """Keys under which other words' pivots find this word."""
+    return [_key(gram, place, len(word), spared, after) for gram, place in prefix for spared, after in ((word[:place], False), (word[place + 2 :], True))]
+
+
+def pivot_keys(word: str, pivots: list[tuple[int, int]]) -> list[int]:
+    """Keys of all words with one of these pivots that are one edit away."""
+    (first, start), (second, end) = pivots
+    keys = [_key(first, start, len(word) + change, word[:start], False) for change in CHANGES]
+    return keys + [_key(second, end + change, len(word) + change, word[end + 2 :], True) for change in CHANGES]
+
+
+def odd_letters(word: str) -> int:
+    """A bit for each letter (modulo 63) that occurs an odd number of times."""
+    bits = 0
+    for letter in word:
+        bits ^= 1 << ord(letter) % 63
+    return bits
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Every two words (``a`` < ``b``) of ``word`` and ``n`` that are one edit
     apart, with their counts ``a_n`` and ``b_n``. Words have five letters or more."""
@@ -113,15 +143,14 @@ def near_words(words: DataFrame) -> DataFrame:
                 rows = []
                 for word, n in zip(*(c.to_pylist() for c in batch.slice(start, 2000).columns)):
                     prefix, pivots = prefix_and_pivots(word, ranks.value)
-                    rows += [(word, n, False, gram, place, len(word)) for gram, place in prefix]
-                    rows += [(word, n, True, gram, place + move, len(word) + longer) for gram, place in pivots for move, longer in SHIFTS]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["word", "n", "pivot", "gram", "place", "size"])
-
-    filed = words.select("word", "n").mapInArrow(file, "word string, n long, pivot boolean, gram long, place long, size long")
-    key = ["gram", "place", "size"]
-    pivots = filed.where("pivot").select(*key, F.struct("word", "n").alias("x"))
-    prefixes = filed.where("not pivot").select(*key, F.struct("word", "n").alias("y"))
-    close = pivots.join(prefixes, key).where(F.levenshtein("x.word", "y.word", 1) == 1)
+                    rows.append((word, n, odd_letters(word), pivot_keys(word, pivots), prefix_keys(word, prefix)))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["word", "n", "odd", "pivots", "prefix"])
+
+    filed = words.select("word", "n").mapInArrow(file, "word string, n long, odd long, pivots array<long>, prefix array<long>")
+    pivots = filed.select(F.explode("pivots").alias("key"), F.struct("word", "n").alias("x"), F.col("odd").alias("x_odd"))
+    prefixes = filed.select(F.explode("prefix").alias("key"), F.struct("word", "n").alias("y"), F.col("odd").alias("y_odd"))
+    alike = F.bit_count(F.col("x_odd").bitwiseXOR(F.col("y_odd"))) <= 2
+    close = pivots.join(prefixes, "key").where(F.when(alike, F.levenshtein("x.word", "y.word", 1) == 1))
     return close.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().select(F.col("a.word").alias("a"), F.col("a.n").alias("a_n"), F.col("b.word").alias("b"), F.col("b.n").alias("b_n"))
 
 
