@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webfunnel.jobs import work_dir
-from webfunnel.llm import decontamination, language_id, lattice_model, license_scan, line_quality, near_duplicates, packing, warc_archive
+from webfunnel.llm import decontamination, language_id, lattice_model, lexical_search, license_scan, line_quality, near_duplicates, packing, warc_archive
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,8 @@ def lattice_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents."""
     return license_scan.license_notices(table(spark, data_dir, "documents"))
+
+
+def lexical_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of every benchmark item."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), work_dir(spark, "search"))
