@@ -40,7 +40,6 @@ from webfunnel.llm.batches import split_rows, text_bytes
 from webfunnel.llm.components import stored
 
 TERMS = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 #: Words of all queries together, repeats included, that are sent to every task.
 MOST_WORDS = 5_000_000
 #: Different query words, added up over its documents, and cells of its matrix in a segment.
@@ -51,7 +50,7 @@ BLOCK = 64
 
 def terms(text: str | None) -> list[str]:
     """Words of a text; only A-Z is lower-cased."""
-    return TERMS.findall((text or "").translate(_LOWER))
+    return TERMS.findall((text or "").encode().lower().decode())
 
 
 class Queries(NamedTuple):
