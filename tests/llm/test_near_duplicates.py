@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from webfunnel.jobs import work_dir
-from webfunnel.llm import near_duplicates, queries
+from webfunnel.llm import near_duplicates, queries, shingle_sets
 from webfunnel.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -51,7 +51,7 @@ def test_all_documents(spark, sf001, folder):
 def test_large_groups_in_blocks(spark, monkeypatch):
     """Chains of near copies, with so small limits that keys overflow and families are cut."""
     monkeypatch.setattr(near_duplicates, "MANY", 20)
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 40)
+    monkeypatch.setattr(shingle_sets, "BLOCK_DOCUMENTS", 40)
     rng = random.Random(4)
     base = [f"w{rng.randrange(500)}" for _ in range(120)]
     texts = [None, "", "one two", "One  two", "one", "lone words here now"]
@@ -72,3 +72,17 @@ def test_components_of_chains(spark):
     got = connected_components(spark.createDataFrame(edges, "a long, b long"), work_dir(spark, "test"))
     want = {**{i: 0 for i in range(41)}, 100: 0, 200: 200, 201: 200, 203: 200}
     assert {r.node: r.root for r in got.collect()} == want
+
+
+def test_crowded_key_over_small_batches(spark, monkeypatch):
+    """Equal signatures under one key, of which the last batch holds one alone."""
+    monkeypatch.setattr(near_duplicates, "MANY", 3)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        for count in range(2, 13):
+            filed = spark.createDataFrame([(1, i, bytearray(b"same")) for i in range(count)] + [(2, 50, bytearray(b"same"))], "key long, doc_id long, slots binary")
+            links = near_duplicates._family_links(filed, 0).collect()
+            assert {x for r in links for x in r} == set(range(count)), count
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)

@@ -11,9 +11,7 @@ shingles reaches a threshold; a group is what links connect.
    other four slots. Each document is filed under every chunk without each of
    its slots in turn, which finds all such pairs.
 3. Documents filed together whose signatures are that close form families.
-   Within a family whole sets are compared, a document already linked no longer
-   being a candidate. A large family is cut into blocks, and every two blocks
-   meet in one task.
+   Within a family whole sets are compared (see ``shingle_sets``).
 
 At similarity 0.85, ten chunks miss a link with probability 2e-5, at 0.8 with
 9e-4, and closer pairs far less. No step gathers a group in one task or writes
@@ -34,35 +32,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webfunnel.llm.batches import NOT_BLANK, split_rows, text_bytes, words
 from webfunnel.llm.components import connected_components, stored
+from webfunnel.llm.shingle_sets import MIX, confirmed_groups, shingle_sets, spanning_links
 
 CHUNK = 5
 #: Members filed under one key up to which their signatures are compared; more
 #: than that all join the family of the first, which only adds comparisons.
 MANY = 2000
-#: Shingles and documents in a block of a large family.
-BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 1500
-
-_RANDOM = np.random.default_rng(7)
-_MIX = _RANDOM.integers(1 << 63, size=64, dtype=np.uint64) | np.uint64(1)
-
-
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """Distinct 64-bit shingle hashes of each text, ascending."""
-    raw, offsets = text_bytes(texts)
-    for i, j in split_rows(offsets):
-        base = offsets[i]
-        _, _, hashes, bounds = words(raw[base : offsets[j]], offsets[i : j + 1] - base, NOT_BLANK)
-        grams = sum((hashes[n : len(hashes) - width + 1 + n] * _MIX[n] for n in range(width)), np.uint64(0)) if len(hashes) >= width else hashes[:0]
-        grams = grams ^ (grams >> np.uint64(29))
-        for a, b in zip(bounds, bounds[1:]):
-            if b - a >= width:
-                yield np.unique(grams[a : b - width + 1])
-            elif b > a:  # all words as one shingle, told apart from longer ones
-                yield np.array([(hashes[a:b] * _MIX[: b - a]).sum() + np.uint64(b - a)], np.uint64)
-            else:
-                yield hashes[:0]
 
 
 def _signatures(documents: DataFrame, width: int, slots: int) -> DataFrame:
@@ -75,8 +51,8 @@ def _signatures(documents: DataFrame, width: int, slots: int) -> DataFrame:
             sizes, identities, signatures = [], [], []
             for grams in shingle_sets(batch.column(1), width):
                 sizes.append(len(grams))
-                mixed = grams * _MIX[10]
-                identities.append(np.array([mixed.sum(), ((mixed ^ (mixed >> np.uint64(31))) * _MIX[11]).sum()], np.uint64).tobytes())
+                mixed = grams * MIX[10]
+                identities.append(np.array([mixed.sum(), ((mixed ^ (mixed >> np.uint64(31))) * MIX[11]).sum()], np.uint64).tobytes())
                 short = (grams >> np.uint64(32)).astype(np.uint32)
                 lowest = np.full(slots, 0xFFFFFFFF, np.uint32)
                 for part in range(0, len(short), 4096):
@@ -95,10 +71,10 @@ def _filed(classes: DataFrame, chunks: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             slots = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(batch.num_rows, chunks, CHUNK)
-            terms = slots.astype(np.uint64) * _MIX[:CHUNK] + _MIX[20 : 20 + CHUNK]
+            terms = slots.astype(np.uint64) * MIX[:CHUNK] + MIX[20 : 20 + CHUNK]
             # A slot's term is taken out of the sum of its chunk; the place of the gap is part of the key.
             keys = terms.sum(axis=2, dtype=np.uint64)[:, :, None] - terms
-            keys = (keys ^ (keys >> np.uint64(30))) * _MIX[30] + np.arange(chunks * CHUNK, dtype=np.uint64).reshape(chunks, CHUNK) * _MIX[31]
+            keys = (keys ^ (keys >> np.uint64(30))) * MIX[30] + np.arange(chunks * CHUNK, dtype=np.uint64).reshape(chunks, CHUNK) * MIX[31]
             each = np.repeat(np.arange(batch.num_rows), chunks * CHUNK)
             short = pa.array([s.tobytes() for s in slots.astype(np.uint8).reshape(batch.num_rows, -1)], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), batch.column(0).take(pa.array(each)), short.take(pa.array(each))], ["key", "doc_id", "slots"])
@@ -106,20 +82,6 @@ def _filed(classes: DataFrame, chunks: int) -> DataFrame:
     return classes.select("doc_id", "slots").mapInArrow(file, "key long, doc_id long, slots binary")
 
 
-def _spanning(count: int, near) -> Iterator[tuple[int, int]]:
-    """Links that connect what ``near`` connects: ``near(i, others)`` tells
-    which of ``others`` are close to ``i``. Whoever is linked is not looked at again."""
-    rest = np.arange(count)
-    while len(rest) > 1:
-        reached, rest = [int(rest[0])], rest[1:]
-        root = reached[0]
-        while reached and len(rest):
-            close = near(reached.pop(), rest)
-            found, rest = rest[close], rest[~close]
-            reached.extend(found.tolist())
-            yield from ((root, i) for i in found.tolist())
-
-
 def _family_links(filed: DataFrame, most_different: int) -> DataFrame:
     """Links among documents under the same key with close signatures."""
     many = MANY
@@ -141,7 +103,8 @@ def _family_links(filed: DataFrame, most_different: int) -> DataFrame:
             pair = pair[keys[pair] != crowded] if crowded is not None else pair
             pair = pair[(matrix[pair] != matrix[pair + 1]).sum(axis=1) <= most_different]
             out.append(np.column_stack([members[pair], members[pair + 1]]))
-            for start, size in zip(edges[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist()):
+            rest = (sizes > 2) | ((sizes == 2) & (keys[edges[:-1]] == crowded)) if crowded is not None else sizes > 2
+            for start, size in zip(edges[:-1][rest].tolist(), sizes[rest].tolist()):
                 end = start + size
                 last = end == len(keys)
                 if size > many or keys[start] == crowded:
@@ -150,7 +113,7 @@ def _family_links(filed: DataFrame, most_different: int) -> DataFrame:
                         crowded = keys[start]
                 elif not last:
                     part = matrix[start:end]
-                    links = list(_spanning(size, lambda i, rest: (part[rest] != part[i]).sum(axis=1) <= most_different))
+                    links = list(spanning_links(size, lambda i, rest: (part[rest] != part[i]).sum(axis=1) <= most_different))
                     out.append(members[start:end][np.array(links, int).reshape(-1, 2)])
             start = int(edges[-2])
             open_key = keys[start]
@@ -161,56 +124,13 @@ def _family_links(filed: DataFrame, most_different: int) -> DataFrame:
             found = np.concatenate(out)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
         if open_key is not None and len(ids) > 1:
-            links = list(_spanning(len(ids), lambda i, rest: (slots[rest] != slots[i]).sum(axis=1) <= most_different))
+            links = list(spanning_links(len(ids), lambda i, rest: (slots[rest] != slots[i]).sum(axis=1) <= most_different))
             found = ids[np.array(links, int).reshape(-1, 2)]
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
     return filed.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long")
 
 
-def _confirmed_links(members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Links within each block pair ``part`` whose whole sets are similar enough."""
-
-    def links(ids: list[int], sets: list[np.ndarray]) -> np.ndarray:
-        sizes = np.array([len(s) for s in sets])
-        grams, dense = np.unique(np.concatenate(sets), return_inverse=True)
-        starts = np.cumsum(sizes) - sizes
-        mark = np.zeros(len(grams), np.int32)
-        view: dict = {"rest": np.arange(len(sets)), "grams": dense, "starts": starts}
-
-        def near(i: int, rest: np.ndarray) -> np.ndarray:
-            if 2 * len(rest) < len(view["rest"]):  # look only at what is left
-                view.update(rest=rest, grams=np.concatenate([dense[starts[r] : starts[r] + sizes[r]] for r in rest]), starts=np.cumsum(sizes[rest]) - sizes[rest])
-            own = dense[starts[i] : starts[i] + sizes[i]]
-            mark[own] = 1
-            common = np.add.reduceat(mark[view["grams"]], view["starts"])[np.searchsorted(view["rest"], rest)]
-            mark[own] = 0
-            return common * threshold.denominator >= threshold.numerator * (sizes[i] + sizes[rest] - common)
-
-        found = np.array(list(_spanning(len(sets), near)), int).reshape(-1, 2)
-        return np.array(ids, np.int64)[found]
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, ids, sets = None, [], []
-        for batch in batches:
-            out = []
-            for part, document, grams in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), shingle_sets(batch.column(2), width)):
-                if part != current:
-                    if len(ids) > 1:
-                        out.append(links(ids, sets))
-                    current, ids, sets = part, [], []
-                ids.append(document)
-                sets.append(grams)
-            if out:
-                found = np.concatenate(out)
-                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
-        if len(ids) > 1:
-            found = links(ids, sets)
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
-
-    return members.repartition("part").sortWithinPartitions("part").select("part", "doc_id", "text").mapInArrow(confirm, "a long, b long")
-
-
 def near_duplicates(documents: DataFrame, folder: str, width: int = 5, threshold: float = 0.8, chunks: int = 10) -> DataFrame:
     """Group of every document in ``doc_id`` and ``text``.
 
@@ -224,15 +144,7 @@ def near_duplicates(documents: DataFrame, folder: str, width: int = 5, threshold
     classes = stored(classes, f"{folder}/classes")
     families = connected_components(_family_links(_filed(classes, chunks), 2 * chunks - 1), f"{folder}/families")
 
-    sized = families.withColumnRenamed("node", "doc_id").join(classes.select("doc_id", "n_shingles"), "doc_id")
-    blocks = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).cast("int")
-    counted = sized.groupBy("root").agg(blocks.alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))))
-    placed = sized.join(counted, "root").withColumn("own", own).select("doc_id", "root", "own", other.alias("other"))
-    placed = placed.select("doc_id", F.concat_ws("-", "root", F.least("own", "other"), F.greatest("own", "other")).alias("part"))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    groups = connected_components(_confirmed_links(texts.join(placed, "doc_id"), width, exact), f"{folder}/groups")
+    groups = confirmed_groups(documents, families, classes, width, exact, folder)
 
     found = classes.select("identity", F.col("doc_id").alias("node")).join(groups, "node", "left").select("identity", F.coalesce("root", "node").alias("component"))
     return signed.join(found, "identity", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
