@@ -35,7 +35,7 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of every group of near duplicates."""
-    found = near_duplicates.near_duplicates(docs, work_dir(spark, "pipeline-groups"))
+    found = near_duplicates.near_duplicates(docs, work_dir(spark, "pipeline-groups"), chunks=20)
     repeated = found.where("doc_id <> component_id").select("doc_id")
     return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
 
