@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webfunnel.jobs import work_dir
-from webfunnel.llm import decontamination, language_id, lattice_model, lexical_search, license_scan, line_quality, near_duplicates, packing, warc_archive
+from webfunnel.llm import decontamination, jaccard_join, language_id, lattice_model, lexical_search, license_scan, line_quality, near_duplicates, packing, warc_archive
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,3 +101,8 @@ def license_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexical_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that best match the words of every benchmark item."""
     return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), work_dir(spark, "search"))
+
+
+def jaccard_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share 90 % of their three-word shingles."""
+    return jaccard_join.similar_documents(table(spark, data_dir, "documents"), work_dir(spark, "jaccard"), width=3, threshold=0.9)
