@@ -127,8 +127,9 @@ def _indexed(sets: DataFrame, folder: str, threshold: Fraction) -> DataFrame:
     """Each document of ``sets`` under all its index keys."""
     held = sets.select("doc_id", F.explode("tokens").alias("token"))
     shared = stored(held.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"), f"{folder}/shared")
-    # A shingle beyond the counted ones keeps its place in the order even if nobody else indexes it.
-    known = held.join(shared, "token", "left").where(F.col("n").isNotNull() | ~F.col("token").between(0, COUNTED - 1))
+    # Both sides grow with the documents, so neither is broadcast. A shingle beyond the
+    # counted ones keeps its place in the order even if nobody else indexes it.
+    known = held.join(shared.hint("merge"), "token", "left").where(F.col("n").isNotNull() | ~F.col("token").between(0, COUNTED - 1))
     tokens = known.groupBy("doc_id").agg(F.collect_list(F.struct("token", F.coalesce("n", F.lit(1)).alias("n"))).alias("tokens"))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +196,7 @@ def similar_documents(documents: DataFrame, folder: str, width: int = 5, thresho
         raise ValueError("the threshold lies between 0.5 and 1")
     sets = stored(_sets(documents, width, exact), f"{folder}/sets")
     classes = stored(sets.where("n_shingles > 0").groupBy("identity").agg(F.min("doc_id").alias("doc_id")), f"{folder}/classes")
-    first = sets.join(classes.select("doc_id"), "doc_id", "left_semi")
+    first = stored(sets.drop("identity").join(classes.select("doc_id").hint("merge"), "doc_id", "left_semi"), f"{folder}/first")
 
     index = stored(_indexed(first, folder, exact), f"{folder}/index")
     counted = index.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
