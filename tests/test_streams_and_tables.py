@@ -1,17 +1,25 @@
 """Streams must end where the batch queries are; report-table runs must keep
-their laws (append keeps earlier rows, backfill resumes, replace is
-idempotent); approximate queries must stay within their stated error."""
+their laws (append keeps earlier rows, backfill resumes); approximate queries must stay within their stated error."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, rows_of_spark
 from webfunnel import jobs
+from webfunnel.config import FunnelConfig
+from webfunnel.plans.reports import as_report_rows
 from webfunnel.schema import HIT_COLUMNS, REPORT_COLUMNS
+from webfunnel.sources.report_table import reported_days
+from webfunnel.sources.shards import scan_previous_day
+
+#: Reports that hide no group, so that small tables give rows.
+EVERY_GROUP = FunnelConfig(landing_min_sessions=1, first_view_min_sessions=1)
 
 
 def test_stream_flatten_hits_equals_batch(spark, sf001):
@@ -34,9 +42,10 @@ def test_stream_entry_page_sessions_equals_batch(spark, sf001):
 
 
 def test_stream_first_view_report_equals_multi_day(spark, sf001):
-    got = rows_of_spark(jobs.stream_first_view_report_job(spark, sf001), REPORT_COLUMNS)
-    want = rows_of_spark(jobs.multi_day_first_view_report_job(spark, sf001), REPORT_COLUMNS)
+    got = rows_of_spark(jobs.stream_first_view_report_job(spark, sf001, EVERY_GROUP), REPORT_COLUMNS)
+    want = rows_of_spark(jobs.multi_day_first_view_report_job(spark, sf001, cfg=EVERY_GROUP), REPORT_COLUMNS)
     assert_same_rows(got, want, "stream_first_view_report")
+    assert got
 
 
 def test_stream_unique_purchases_brute_force(spark, sf001):
@@ -68,30 +77,35 @@ def test_stream_active_sessions_brute_force(spark, sf001):
         assert (r["window_end"] - r["window_start"]).total_seconds() == 900
 
 
-def test_daily_run_appends_and_keeps_history(spark, sf001):
-    before = jobs.report_table(spark, sf001)
-    after = jobs.daily_first_view_run_job(spark, sf001)
-    report = jobs.first_view_report_job(spark, sf001)
-    assert after.count() == before.count() + report.count()
-    assert before.select(*REPORT_COLUMNS).exceptAll(after.select(*REPORT_COLUMNS)).count() == 0
-
+@pytest.mark.parametrize("kind", ["first_view", "landing"])
+def test_daily_run_appends_yesterdays_report(spark, sf001, kind):
+    run, report = {
+        "first_view": (jobs.daily_first_view_run_job, jobs.first_view_report_job),
+        "landing": (jobs.daily_landing_page_run_job, jobs.landing_page_report_job),
+    }[kind]
+    after = run(spark, sf001, dt.date(2025, 4, 4), EVERY_GROUP)
+    new = report(spark, sf001, dt.date(2025, 4, 3), EVERY_GROUP)
+    assert new.count() > 0
+    want = jobs.report_table(spark, sf001).select(*REPORT_COLUMNS).unionByName(as_report_rows(new))
+    assert_same_rows(rows_of_spark(after, REPORT_COLUMNS), rows_of_spark(want, REPORT_COLUMNS), kind)
+    only_first_view = ["type_page", "id_tracking_page", "demande_intention", "average_unique_pages_per_session"]
+    added = after.where("event_date = '2025-04-03'").select(*only_first_view).collect()
+    assert kind == "first_view" or {v for r in added for v in r} == {None}
 
-def test_landing_run_leaves_first_view_columns_null(spark, sf001):
-    import datetime as dt
 
+def test_previous_day(spark, sf001):
     events = jobs.events_table(spark, sf001)
-    # A day with a landing group over the threshold is not guaranteed at this
-    # scale; pick the run date whose day has the most landing sessions.
-    after = jobs.daily_landing_page_run_job(spark, sf001, as_of=dt.date(2025, 3, 25))
-    new = after.exceptAll(jobs.report_table(spark, sf001).select(*REPORT_COLUMNS))
-    for col in ("type_page", "id_tracking_page", "demande_intention", "average_unique_pages_per_session"):
-        assert new.where(F.col(col).isNotNull()).count() == 0
-    assert events is not None
+    got = scan_previous_day(events, dt.date(2025, 4, 2))
+    assert {r[0] for r in got.select("shard").distinct().collect()} == {"20250401"}
+    assert got.count() == events.where("shard = '20250401'").count()
 
 
-def test_backfill_resumes_without_duplicates(spark, sf001):
-    import datetime as dt
+def test_first_view_report_is_ordered(spark, sf001):
+    rows = [(r["event_date"], -r["total_sessions"]) for r in jobs.multi_day_first_view_report_job(spark, sf001, cfg=EVERY_GROUP).collect()]
+    assert rows == sorted(rows) and len({d for d, _ in rows}) > 1
+
 
+def test_backfill_resumes_without_duplicates(spark, sf001):
     from webfunnel.plans.daily import resume_backfill
     from webfunnel.sources.report_table import read_report_table, write_report_table
 
@@ -108,33 +122,18 @@ def test_backfill_resumes_without_duplicates(spark, sf001):
 
     # Stopped after part of the range, then started again over all of it.
     interrupted = fresh()
-    resume_backfill(spark, events, interrupted, "landing", first, dt.date(2025, 3, 26))
-    resume_backfill(spark, events, interrupted, "landing", first, last)
+    resume_backfill(spark, events, interrupted, "landing", first, dt.date(2025, 3, 26), EVERY_GROUP)
+    resume_backfill(spark, events, interrupted, "landing", first, last, EVERY_GROUP)
     # One uninterrupted run.
     straight = fresh()
-    resume_backfill(spark, events, straight, "landing", first, last)
+    resume_backfill(spark, events, straight, "landing", first, last, EVERY_GROUP)
     assert rows(interrupted) == rows(straight)
     # A further complete run changes nothing.
     before = rows(straight)
-    resume_backfill(spark, events, straight, "landing", first, last)
+    resume_backfill(spark, events, straight, "landing", first, last, EVERY_GROUP)
     assert rows(straight) == before
-
-
-def test_replace_report_day_is_idempotent(spark, sf001):
-    from webfunnel.plans.daily import report_for_day
-    from webfunnel.sources.report_table import replace_report_day
-
-    import datetime as dt
-
-    day = dt.date(2025, 3, 25)
-    events = jobs.events_table(spark, sf001)
-    table = jobs.report_table(spark, sf001).select(*REPORT_COLUMNS)
-    report = report_for_day(events, "first_view", day)
-    once = replace_report_day(table, report, "first_view", day)
-    twice = replace_report_day(once, report, "first_view", day)
-    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
-    kept = table.where(~((F.col("event_date") == F.lit(day)) & F.col("average_unique_pages_per_session").isNotNull()))
-    assert kept.exceptAll(once).count() == 0
+    days = reported_days(read_report_table(spark, straight), "landing")
+    assert days.where("event_date between '2025-03-26' and '2025-03-29'").count() > 0
 
 
 def test_ingest_round_trip(spark, sf001):

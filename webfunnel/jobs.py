@@ -217,12 +217,6 @@ def dedupe_events_job(spark, data_dir):
     return dedupe_events(events_table(spark, data_dir))
 
 
-def promote_daily_shard_job(spark, data_dir):
-    from webfunnel.sources.shards import promote_daily_shard
-
-    return promote_daily_shard(events_table(spark, data_dir))
-
-
 def ingest_event_shards_job(spark, data_dir):
     """Load the export into a shard-partitioned table with a quarantine, in a
     fresh folder; returns the valid rows."""
@@ -466,30 +460,16 @@ def resume_landing_page_backfill_job(spark, data_dir, first=None, last=None, cfg
     return _backfill(spark, data_dir, "landing", first, last, cfg)
 
 
-def replace_report_day_job(spark, data_dir, kind: str = "first_view", day=None, cfg: FunnelConfig = DEFAULT_CONFIG):
-    """Replace one kind's rows of one day (default: the newest daily shard)
-    with a fresh report, written as a new version of the table."""
-    from webfunnel.plans.daily import report_for_day
-    from webfunnel.sources.report_table import read_report_table, replace_report_day, write_report_table
-
-    events = events_table(spark, data_dir)
-    day = day or default_day(events)
-    table = replace_report_day(report_table(spark, data_dir), report_for_day(events, kind, day, cfg), kind, day)
-    path = f"{work_dir(spark, 'replace')}/report"
-    write_report_table(table, path)
-    return read_report_table(spark, path)
-
-
 def materialize_first_view_sessions_job(spark, data_dir, first=None, last=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Store the tracked session-days of a range in a new catalog table."""
+    from webfunnel.operators.sessions import FIRST_VIEW_SESSION_COLUMNS
     from webfunnel.plans.daily import materialize_first_view_sessions
 
     events = events_table(spark, data_dir)
     lo, hi = default_range(events)
-    path = f"{work_dir(spark, 'sessions')}/first_view_sessions"
-    materialize_first_view_sessions(events, path, first or lo, last or hi, cfg)
-    from webfunnel.operators.sessions import FIRST_VIEW_SESSION_COLUMNS
-
-    return spark.read.parquet(path).select(*FIRST_VIEW_SESSION_COLUMNS)
+    table = f"first_view_sessions_{uuid.uuid4().hex}"
+    materialize_first_view_sessions(events, table, work_dir(spark, "sessions"), first or lo, last or hi, cfg)
+    return spark.table(table).select(*FIRST_VIEW_SESSION_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -701,8 +681,25 @@ def current_report_job(spark, data_dir):
     return current_report(read_table(spark, data_dir, "report_versions"))
 
 
-def refile_late_events_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
-    """The export with late hits in the shards of their own days."""
-    from webfunnel.sources.shards import refile_late_events
+def custom_dimension_landing_report_job(
+    spark, data_dir, start=None, end=None, min_sessions: int = 21,
+    dimensions=("univers_affichage", "device.category", "traffic_source.medium"), cfg: FunnelConfig = DEFAULT_CONFIG,
+):
+    """Landing-page funnel by dimensions that the caller names."""
+    from webfunnel.operators.segments import custom_dimension_landing_report
+
+    return custom_dimension_landing_report(day_range(spark, data_dir, start, end), list(dimensions), min_sessions, cfg)
+
+
+def report_with_subtotals_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """First-view figures per page, product line, day and in total."""
+    from webfunnel.operators.segments import report_with_subtotals
+
+    return report_with_subtotals(day_range(spark, data_dir, start, end), cfg)
+
+
+def ordered_funnel_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Steps of tracked sessions in order, with drop-off and time between them."""
+    from webfunnel.operators.segments import ordered_funnel
 
-    return refile_late_events(events_table(spark, data_dir), cfg.local_time_zone)
+    return ordered_funnel(day_range(spark, data_dir, start, end), cfg)

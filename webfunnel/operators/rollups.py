@@ -69,19 +69,14 @@ def conversion_rollup(sessions: DataFrame, mean_digits: int = 2) -> DataFrame:
     )
 
 
-def funnel_rollup(
-    sessions: DataFrame,
-    dims: list[str] = FIRST_VIEW_DIMS,
-    mean_digits: int = 2,
-    rate_digits: int = 2,
-) -> DataFrame:
-    """First-view funnel per group of ``dims``: session counts, page means and
-    rates, and the spread of pages before purchase over converted sessions.
-    Conversion does not require progression."""
+def funnel_figures(mean_digits: int = 2, rate_digits: int = 2) -> list[Column]:
+    """Aggregates of the first-view funnel over sessions: session counts, page
+    means and rates, and the spread of pages before purchase over converted
+    sessions. Conversion does not require progression."""
     conv = F.col("is_converted")
     before = F.when(conv, F.col("pages_before_purchase"))
     total = F.count(F.lit(1))
-    return sessions.groupBy(*dims).agg(
+    return [
         total.alias("total_sessions"),
         F.count_if(F.col("is_user_logged")).alias("logged_sessions"),
         F.count_if(F.col("is_progressed")).alias("progressed_sessions"),
@@ -94,7 +89,17 @@ def funnel_rollup(
         mean(before, mean_digits).alias("avg_pages_to_conversion"),
         rate(F.count_if(F.col("is_progressed")), total, rate_digits).alias("progression_rate"),
         rate(F.count_if(conv), total, rate_digits).alias("conversion_rate"),
-    )
+    ]
+
+
+def funnel_rollup(
+    sessions: DataFrame,
+    dims: list[str] = FIRST_VIEW_DIMS,
+    mean_digits: int = 2,
+    rate_digits: int = 2,
+) -> DataFrame:
+    """First-view funnel per group of ``dims``."""
+    return sessions.groupBy(*dims).agg(*funnel_figures(mean_digits, rate_digits))
 
 
 def min_support(report: DataFrame, n: int) -> DataFrame:

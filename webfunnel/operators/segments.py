@@ -11,14 +11,14 @@ aggregates of the same fold, never as another pass over the hits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webfunnel.config import DEFAULT_CONFIG, FunnelConfig
 from webfunnel.functions.columns import bag_first, bag_greatest, earliest, half_up, local_hour
-from webfunnel.operators.hits import is_in_scope, qualifying_purchases
-from webfunnel.operators.rollups import funnel_rollup, min_support, order_report
-from webfunnel.operators.sessions import DAY_KEYS, first_view_sessions, keyed_hits, landing_sessions
+from webfunnel.operators.hits import is_in_scope, is_qualifying_purchase, qualifying_purchases
+from webfunnel.operators.rollups import funnel_figures, funnel_rollup, mean, min_support, order_report
+from webfunnel.operators.sessions import DAY_KEYS, first_view_session_fold, first_view_sessions, keyed_hits, landing_sessions
 
 
 def _sessions(events, cfg, extra=None, extra_aggs=None, keep_internal=False) -> DataFrame:
@@ -332,21 +332,27 @@ def landing_sessions_by_device(events: DataFrame, cfg: FunnelConfig = DEFAULT_CO
     )
 
 
+def export_fields(dimensions: list[str]) -> dict[str, Column]:
+    """Values of ``event_params.K`` or ``user_properties.K`` for the parameter
+    ``K``, or of fields such as ``device.category``, by the name after the dot."""
+    values = {}
+    for dimension in dimensions:
+        group, name = dimension.split(".", 1)
+        read = {"event_params": bag_greatest, "user_properties": bag_first}.get(group)
+        values[name] = read(group, name) if read else F.col(group)[name]
+    return values
+
+
 def custom_dimension_report(
     events: DataFrame, dimensions: list[str], min_sessions: int | None = None, cfg: FunnelConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """First-view funnel per date and any fields of the export.
 
-    A dimension is ``event_params.K`` or ``user_properties.K`` for the
-    parameter ``K``, or a field such as ``device.category``; its column has the
-    name after the dot. Like the entry page, it comes from the session's
-    earliest in-scope hit. Groups of fewer than ``min_sessions`` are hidden.
+    Dimensions are written as for ``export_fields``. Like the entry page, they
+    come from the session's earliest in-scope hit. Groups of fewer than
+    ``min_sessions`` are hidden.
     """
-    values = {}
-    for dimension in dimensions:
-        group, name = dimension.split(".", 1)
-        read = {"event_params": bag_greatest, "user_properties": bag_first}.get(group)
-        values[name] = read(group, name) if read else F.col(group)[name]
+    values = export_fields(dimensions)
     raw = {f"dimension {name}": value for name, value in values.items()}
     picked = earliest(is_in_scope(cfg), F.col("event_timestamp"), **{name: F.col(f"dimension {name}") for name in values})
     sessions = _sessions(events, cfg, extra=raw, extra_aggs={"picked": picked})
@@ -354,3 +360,98 @@ def custom_dimension_report(
     sessions = sessions.select("event_date", *[F.col("picked")[name].alias(name) for name in values], *metrics)
     report = funnel_rollup(sessions, ["event_date", *values], cfg.mean_digits, cfg.first_view_rate_digits)
     return order_report(min_support(report, cfg.first_view_min_sessions if min_sessions is None else min_sessions))
+
+
+def custom_dimension_landing_report(
+    events: DataFrame, dimensions: list[str], min_sessions: int | None = None, cfg: FunnelConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Landing-page funnel per date and any dimensions, each daily shard on its own.
+
+    A dimension is the entry page, line, sub-line or tracking id of
+    ``landing_sessions``, or written as for ``export_fields`` and read from the
+    session's earliest ``session_start``. Sessions without a value in one of them
+    are left out. Groups need ``min_sessions`` and a converted session.
+    """
+    values = export_fields([d for d in dimensions if "." in d])
+    start = earliest(F.col("event_name") == cfg.session_start_event, F.col("event_timestamp"), **{name: F.col(f"dimension {name}") for name in values})
+    sessions = landing_sessions(
+        events, cfg, extra={f"dimension {name}": v for name, v in values.items()}, extra_aggs={"start": start} if values else None, each_shard=True
+    )
+    names = [d.split(".", 1)[-1] for d in dimensions]
+    columns = [F.col("start")[n].alias(n) if n in values else F.col(n) for n in names]
+    known = sessions.select("event_date", *columns, "is_user_logged", "is_progressed", "is_converted", "page_views").dropna(subset=names)
+    total, converted = F.count(F.lit(1)), F.count_if("is_converted")
+    views = F.when(F.col("is_converted"), F.col("page_views"))
+    report = known.groupBy("event_date", *names).agg(
+        total.alias("total_sessions"),
+        F.count_if("is_user_logged").alias("logged_sessions"),
+        F.count_if("is_progressed").alias("progressed_sessions"),
+        converted.alias("converted_sessions"),
+        F.count_if(F.col("is_converted") & F.col("is_user_logged")).alias("logged_converted_sessions"),
+        mean(F.col("page_views"), cfg.mean_digits).alias("average_pages_per_session"),
+        F.min(views).alias("min_pages_to_conversion"),
+        F.max(views).alias("max_pages_to_conversion"),
+        mean(views, cfg.mean_digits).alias("avg_pages_to_conversion"),
+        _rate(F.count_if("is_progressed"), total, cfg.landing_rate_digits).alias("progression_rate"),
+        _rate(converted, total, cfg.landing_rate_digits).alias("conversion_rate"),
+    )
+    return min_support(report.where("converted_sessions > 0"), cfg.landing_min_sessions if min_sessions is None else min_sessions)
+
+
+#: Levels of ``report_with_subtotals`` by the number of columns grouped by.
+_LEVELS = {4: "page", 3: "line", 1: "day", 0: "period"}
+
+
+def report_with_subtotals(events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """First-view figures per page, product line, day and in total (``level``),
+    all from one fold of the sessions.
+
+    Grouping sets compute every level from the sessions themselves, so means,
+    rates and distinct visitors are right where sums of the level below are not.
+    No group is hidden. Columns that a level does not group by are NULL.
+    """
+    visitor = {"user_pseudo_id": F.col("user_pseudo_id")}
+    sessions = _sessions(events, cfg, extra=visitor, extra_aggs={"visitor": F.min("user_pseudo_id")})
+    dims = ["event_date", "univers_affichage", "sous_univers", "entry_page"]
+    # grouping_id has a bit for each column that a level leaves out.
+    level = F.element_at(F.create_map(*[F.lit(x) for n, name in _LEVELS.items() for x in ((1 << 4 - n) - 1, name)]), F.grouping_id().cast("int"))
+    grouped = sessions.groupingSets([[F.col(d) for d in dims[:n]] for n in _LEVELS], *dims)
+    figures = grouped.agg(level.alias("level"), F.count_distinct("visitor").alias("visitors"), *funnel_figures(cfg.mean_digits, cfg.first_view_rate_digits))
+    return figures.select("level", *dims, *(c for c in figures.columns if c not in ("level", *dims)))
+
+
+def ordered_funnel(events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Tracked sessions that go through entry, configurator, checkout and
+    purchase in this order, per date, line and sub-line.
+
+    Each step is the earliest fitting in-scope hit at or after the step before,
+    so a purchase without a checkout before it does not count. ``drop_off`` is
+    the share of the previous step's sessions that stop there. The windows share
+    the exchange of the session fold.
+    """
+    session = Window.partitionBy(*DAY_KEYS)
+    configurator, checkout = cfg.progress_markers
+    time, scoped, page = F.col("event_timestamp"), is_in_scope(cfg), F.col("type_page")
+    steps = {
+        "configurator": scoped & page.contains(configurator),
+        "checkout": scoped & page.contains(checkout) & (time >= F.col("configurator")),
+        "purchase": is_qualifying_purchase(cfg) & (time >= F.col("checkout")),
+    }
+    hits = keyed_hits(events, cfg, cfg.first_view_events)
+    for name, reached in steps.items():
+        hits = hits.withColumn(name, F.min(F.when(reached, time)).over(session))
+    sessions = first_view_session_fold(hits, cfg, {name: F.min(name) for name in steps}).where("entry_page is not null")
+
+    names = ["entry", *steps]
+    times = [F.col("entry_time"), *map(F.col, steps)]
+    each = [
+        F.struct(F.lit(i + 1).alias("step_number"), F.lit(name).alias("step"), times[i].alias("time"), (times[i - 1] if i else F.lit(None).cast("long")).alias("previous"))
+        for i, name in enumerate(names)
+    ]
+    dims = ["event_date", "univers_affichage", "sous_univers"]
+    reached = sessions.select(*dims, F.explode(F.array(*each)).alias("s")).select(*dims, "s.*")
+    return reached.groupBy(*dims, "step_number", "step").agg(
+        F.count("time").alias("sessions"),
+        F.median((F.col("time") - F.col("previous")) / 1_000_000).alias("median_seconds"),
+        _rate(F.count("previous") - F.count(F.when(F.col("previous").isNotNull(), F.col("time"))), F.count("previous")).alias("drop_off"),
+    )

@@ -19,6 +19,7 @@ from webfunnel.config import DEFAULT_CONFIG, FunnelConfig
 from webfunnel.operators.hits import strict_bag_check
 from webfunnel.operators.sessions import first_view_sessions
 from webfunnel.plans.reports import as_report_rows, first_view_report, landing_page_report
+from webfunnel.sources.partitions import create_table, finish_change, replace_partitions
 from webfunnel.sources.report_table import (
     FIRST_VIEW,
     LANDING,
@@ -98,15 +99,19 @@ def resume_backfill(
 
 
 def materialize_first_view_sessions(
-    events: DataFrame, path: str, first: dt.date, last: dt.date, cfg: FunnelConfig = DEFAULT_CONFIG
+    events: DataFrame, table: str, folder: str, first: dt.date, last: dt.date, cfg: FunnelConfig = DEFAULT_CONFIG
 ) -> None:
-    """Write the tracked session-days of ``[first, last]`` to a table
-    partitioned by ``event_date``. Dynamic partition overwrite replaces the
-    dates computed and leaves every other date untouched, so a re-run gives
-    the same table."""
-    rng = events.where(is_daily_shard() & F.col("shard").between(shard_for(first), shard_for(last)))
-    sessions = first_view_sessions(rng, cfg)
-    sessions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
+    """Store the tracked session-days of every day in ``[first, last]`` that has a
+    daily shard in the catalog table ``table``, partitioned by ``event_date`` and
+    created if missing. A re-run replaces the dates computed, also those left
+    without sessions, and no other. ``folder`` is new for each run."""
+    spark = events.sparkSession
+    days = days_with_shards(events, first, last)
+    sessions = first_view_sessions(events.where(F.col("shard").isin([shard_for(d) for d in days])), cfg)
+    if not spark.catalog.tableExists(table):
+        create_table(sessions.limit(0), table, "event_date", f"{folder}/table")
+    finish_change(spark, table)
+    replace_partitions(sessions, table, "event_date", [d.isoformat() for d in days], f"{folder}/rows")
 
 
 def run_between_tables(spark: SparkSession, source: str, target: str, day, cfg: FunnelConfig = DEFAULT_CONFIG) -> None:

@@ -1,9 +1,9 @@
 """The report table: daily report rows of both kinds, twenty columns.
 
 Storage is Parquet partitioned by ``event_date``. Appends add files and
-never rewrite earlier ones; replacing a report day is expressed as a new
-version of the table written to a new location (copy-on-write of a small
-table), so a failed run leaves the previous version intact.
+never rewrite earlier ones. Replacing a report day of a stored table writes
+that date alone and then points its partition there, so a failed run leaves the
+table as it was.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from webfunnel.plans.reports import as_report_rows
 from webfunnel.schema import REPORT_COLUMNS, REPORT_SCHEMA
+from webfunnel.sources.partitions import finish_change, replace_partitions
+from webfunnel.sources.shards import as_date
 
 LANDING = "landing"
 FIRST_VIEW = "first_view"
@@ -50,3 +52,13 @@ def replace_report_day(table: DataFrame, report: DataFrame, kind: str, day) -> D
     dates stay as they are. Idempotent for the same arguments."""
     keep = table.where(~((kind_of_row() == kind) & (F.col("event_date") == F.lit(day).cast("date"))))
     return keep.select(*REPORT_COLUMNS).unionByName(as_report_rows(report))
+
+
+def replace_stored_day(report: DataFrame, table: str, kind: str, day, folder: str) -> None:
+    """Replace the ``kind`` rows dated ``day`` of a stored report table by
+    ``report`` (see ``partitions``). Only that date is read and written."""
+    spark = report.sparkSession
+    finish_change(spark, table)
+    date = as_date(day)
+    stored = spark.table(table).where(F.col("event_date") == F.lit(date))
+    replace_partitions(replace_report_day(stored, report, kind, date), table, "event_date", [date.isoformat()], folder)

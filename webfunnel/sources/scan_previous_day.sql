@@ -1,3 +1,3 @@
--- The newest daily shard (the day before the default run date).
+-- The daily shard of yesterday in UTC; empty if it is missing.
 SELECT * FROM web_events
-WHERE shard = (SELECT max(shard) FROM web_events WHERE regexp_full_match(shard, '[0-9]{8}'))
+WHERE shard = strftime((now() AT TIME ZONE 'UTC')::DATE - 1, '%Y%m%d')

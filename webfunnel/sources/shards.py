@@ -10,6 +10,7 @@ lookups of the newest or oldest shard name.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from webfunnel.functions.columns import local_date
 from webfunnel.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from webfunnel.sources.partitions import drop_partitions, finish_change, partitions, replace_partitions
 
 DAILY_SHARD_PATTERN = r"^[0-9]{8}$"
 
@@ -44,7 +46,7 @@ def shard_for(day: dt.date | str) -> str:
     return day.strftime("%Y%m%d")
 
 
-def _as_date(day: dt.date | str) -> dt.date:
+def as_date(day: dt.date | str) -> dt.date:
     if isinstance(day, dt.date):
         return day
     s = shard_for(day)
@@ -65,7 +67,7 @@ def daily_shards(events: DataFrame, day: dt.date | str) -> DataFrame:
 
 def scan_previous_day(events: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """The daily shard of the day before ``as_of`` (default: today in UTC)."""
-    as_of_date = _as_date(as_of) if as_of is not None else dt.datetime.now(dt.timezone.utc).date()
+    as_of_date = as_date(as_of) if as_of is not None else dt.datetime.now(dt.timezone.utc).date()
     return daily_shards(events, as_of_date - dt.timedelta(days=1))
 
 
@@ -80,7 +82,7 @@ def daily_shard_bounds(events: DataFrame) -> tuple[dt.date, dt.date] | None:
     )
     if row is None or row["lo"] is None:
         return None
-    return _as_date(row["lo"]), _as_date(row["hi"])
+    return as_date(row["lo"]), as_date(row["hi"])
 
 
 def latest_daily_shard(events: DataFrame) -> dt.date | None:
@@ -114,6 +116,16 @@ def promote_daily_shard(events: DataFrame) -> DataFrame:
     return events.where(~F.col("shard").isin(superseded))
 
 
+def promote_stored_shards(spark: SparkSession, table: str) -> list[str]:
+    """Remove superseded intraday shards from the stored event table (see
+    ``partitions``). Reads no rows, only the names of shards. Returns those removed."""
+    finish_change(spark, table)
+    stored = set(partitions(spark, table))
+    superseded = sorted(s for s in stored if s.startswith("intraday_") and s.removeprefix("intraday_") in stored)
+    drop_partitions(spark, table, "shard", superseded)
+    return superseded
+
+
 def validate_events(events: DataFrame) -> DataFrame:
     """Add ``reason``: NULL for a valid row, else the first broken rule.
 
@@ -162,13 +174,32 @@ def read_ingested(spark: SparkSession, table_path: str) -> tuple[DataFrame, Data
     return valid, table.where(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason")
 
 
-def refile_late_events(events: DataFrame, time_zone: str = "Europe/Paris") -> DataFrame:
-    """Rows of daily shards that are filed under a later day than they happened
-    on, moved to their own day's shard where that exists. A shard made of late
-    rows alone would pass for a whole day, so none is created. Applying it
-    twice changes nothing more. Only the names of shards reach the driver."""
-    days = [r["shard"] for r in events.select("shard").where(is_daily_shard()).distinct().collect()]
+def _own_day_if_late(days: list[str], time_zone: str) -> Column:
+    """Daily shard that a late row belongs to, if it is among ``days``; else NULL."""
     own = F.date_format(local_date("event_timestamp", time_zone), "yyyyMMdd")
-    late = F.coalesce(is_daily_shard() & (F.col("event_date") > own) & own.isin(days), F.lit(False))
-    moved = {name: F.when(late, own).otherwise(F.col(name)) for name in ("event_date", "shard")}
-    return events.withColumns(moved)
+    return F.when(is_daily_shard() & (F.col("event_date") > own) & own.isin(days), own)
+
+
+def refile_late_events(events: DataFrame, time_zone: str = "Europe/Paris", days: list[str] | None = None) -> DataFrame:
+    """Rows of daily shards that are filed under a later day than they happened
+    on, moved to their own day's shard where that exists (``days``, by default
+    the daily shards of ``events``). A shard made of late rows alone would pass
+    for a whole day, so none is created. Applying it twice changes nothing more.
+    Only the names of shards reach the driver."""
+    if days is None:
+        days = [r["shard"] for r in events.select("shard").where(is_daily_shard()).distinct().collect()]
+    own = _own_day_if_late(days, time_zone)
+    return events.withColumns({name: F.coalesce(own, name) for name in ("event_date", "shard")})
+
+
+def refile_stored_events(spark: SparkSession, table: str, folder: str, time_zone: str = "Europe/Paris") -> list[str]:
+    """Re-file late rows inside the stored event table. Only shards that gain or
+    lose rows are written again, to the new ``folder``. Returns their names."""
+    finish_change(spark, table)
+    days = [s for s in partitions(spark, table) if re.fullmatch(DAILY_SHARD_PATTERN, s)]
+    moves = spark.table(table).select("shard", _own_day_if_late(days, time_zone).alias("own")).where("own is not null").distinct().collect()
+    changed = sorted({name for move in moves for name in move})
+    if changed:
+        rows = refile_late_events(spark.table(table).where(F.col("shard").isin(changed)), time_zone, days)
+        replace_partitions(rows, table, "shard", changed, folder)
+    return changed
