@@ -40,9 +40,9 @@ LONG_SENTENCE, STRIDE = 64, 16
 BLOCK_WINDOWS = 256
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
-#: Words that a tokenizer remembers; beyond that it keeps those met again since it last forgot some.
-_MAX_WORDS = 300_000
 _PLAIN = re.compile("[\t\n\r\x20-\x7e\xc0-\xff]*")
+#: Words of letters alone that are tokenised as one text.
+_JOINED = 1000
 #: A word up to its last letter or digit, and the marks after that.
 _STEM_MARKS = re.compile(r"(.*[^\W_])?(.*)")
 
@@ -53,28 +53,47 @@ class WordTokenizer:
     so each distinct word is tokenised once.
 
     Texts with characters whose treatment depends on their surroundings, or
-    with what could be a special token, go to the tokenizer whole.
+    with what could be a special token, go to the tokenizer whole. Beyond
+    ``known_words`` it keeps those met again since it last forgot some.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, known_words: int = 300_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(definition)
+        self.known_words = known_words
         self.words: dict[str, bytes] = {"": b""}
         self.met_again: set[str] = set()
         size = self.tokenizer.get_vocab_size()
-        tokens = (self.tokenizer.id_to_token(i) or "" for i in range(size))
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
+        self.word_end = np.array([t.endswith("</w>") for t in tokens])
         self.sentence_end = np.array([t.removesuffix("</w>")[-1:] in (".", "!", "?") and t.endswith("</w>") for t in tokens])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [pack_ids(f"<{len(ids)}I", *ids) if len(ids := e.ids) < 32 else np.array(ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters alone, many tokenised as one text and parted
+        where a token ends a word."""
+        groups = [words[i : i + _JOINED] for i in range(0, len(words), _JOINED)]
+        found: list[bytes] = []
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.word_end[ids]) + 4).tolist()
+            raw = ids.tobytes()
+            # A tokenizer that parts such words differently gets them one by one.
+            found += map(raw.__getitem__, map(slice, [0, *ends], ends)) if len(ends) == len(group) else self._encode(group)
+        return found
+
     def _learn(self, new: set[str]) -> None:
         bare = set(filter(str.isalnum, new))
         parts = [_STEM_MARKS.fullmatch(w).groups("") for w in new.difference(bare)]
-        unknown = list(bare.union(chain.from_iterable(parts)).difference(self.words))
-        self.words.update(zip(unknown, self._encode(unknown)))
+        unknown = bare.union(chain.from_iterable(parts)).difference(self.words)
+        letters = list(filter(str.isalpha, unknown))
+        others = list(unknown.difference(letters))
+        self.words.update(zip(letters, self._encode_letters(letters)))
+        self.words.update(zip(others, self._encode(others)))
         self.words.update({stem + marks: self.words[stem] + self.words[marks] for stem, marks in parts})
 
     def __call__(self, texts: list[str]) -> list[bytes]:
@@ -82,7 +101,7 @@ class WordTokenizer:
         present = set(chain.from_iterable(w for w in plain if w))
         new = present.difference(self.words)
         self.met_again.update(present.difference(new))
-        if len(self.words) > _MAX_WORDS:
+        if len(self.words) > self.known_words:
             self.words = {"": b""} | {w: self.words[w] for w in self.met_again}
             self.met_again.clear()
         self._learn(new)
@@ -92,9 +111,9 @@ class WordTokenizer:
 
 
 @cache
-def _tokenizer(definition: str) -> WordTokenizer:
+def _tokenizer(definition: str, known_words: int) -> WordTokenizer:
     """Kept by each Python worker, with the words it knows, from task to task."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, known_words)
 
 
 def choose_cuts(places: list[int], prices: list[int], window: int) -> tuple[list[int], list[int]]:
@@ -135,10 +154,11 @@ def _candidates(ids: np.ndarray, document_ends: np.ndarray, sentence_end: np.nda
     return places, price
 
 
-def pack(documents: DataFrame, definition: str, separator: int, window: int = 4096) -> DataFrame:
+def pack(documents: DataFrame, definition: str, separator: int, window: int = 4096, known_words: int = 300_000) -> DataFrame:
     """Pack ``doc_id`` and ``text``. ``definition`` is the JSON text of a
-    tokenizer that drops white space and splits words from the punctuation
-    after them.
+    tokenizer that lower-cases texts, drops white space and splits words from the
+    punctuation after them. Each Python worker remembers ``known_words`` words, of
+    some 200 bytes each: more save time and cost memory.
 
     One row per piece of a document in a window: ``start`` is the number of
     the document's tokens before it, ``ids`` its tokens as little-endian 32-bit
@@ -149,7 +169,7 @@ def pack(documents: DataFrame, definition: str, separator: int, window: int = 40
     end = np.array([separator], "<u4").tobytes()
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(shared.value)
+        tokenizer = _tokenizer(shared.value, known_words)
         number = TaskContext.get().partitionId() << 36
         # Documents waiting to be packed: id, tokens packed before, tokens in all, the rest of them.
         waiting: list[tuple[int, int, int, bytes]] = []

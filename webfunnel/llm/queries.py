@@ -74,7 +74,7 @@ def default_tokenizer() -> str:
 
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document into windows of 4096 tokens."""
-    pieces = packing.pack(table(spark, data_dir, "documents"), default_tokenizer(), separator=2)
+    pieces = packing.pack(table(spark, data_dir, "documents"), default_tokenizer(), separator=2, known_words=1_500_000)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
