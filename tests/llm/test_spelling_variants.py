@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from webfunnel.jobs import work_dir
-from webfunnel.llm.spelling_variants import LETTERS, lower_ascii, prefix_and_pivots, spelling_variants
+from webfunnel.llm.spelling_variants import LETTERS, LIKELY_LETTERS, lower_ascii, prefix_and_pivots, spelling_variants
 
 
 def one_edit_apart(a, b):
@@ -57,10 +57,14 @@ def test_chains_and_empty_tables(spark):
     assert found(spark, []) == set()
 
 
-@pytest.mark.parametrize("word", ["aaaaa", "abcde", "ababab"])
+@pytest.mark.parametrize("word", ["aaaaa", "abcde", "ababab", "abcabcdabcde"])
 def test_pivots_do_not_overlap(word):
-    ranks = {g: i for i, g in enumerate(sorted({word[i : i + 2] for i in range(len(word) - 1)}))}
-    prefix, (first, second) = prefix_and_pivots(word, ranks)
-    assert abs(first[1] - second[1]) >= 2 and {first, second} <= set(prefix)
-    cheapest = min(a[0] + b[0] for a in prefix for b in prefix if b[1] >= a[1] + 2)
-    assert first[0] + second[0] == cheapest
+    grams = [word[i : i + 2] for i in range(len(word) - 1)]
+    counts = {g: 10 + 7 * i % 11 for i, g in enumerate(sorted(set(grams)))}
+    prefix, chosen = prefix_and_pivots(word, counts)
+
+    def cost(i, j):
+        return counts[grams[i]] / LIKELY_LETTERS**i + counts[grams[j]] / LIKELY_LETTERS ** (len(word) - 2 - j)
+
+    pairs = [(i, j) for i in prefix for j in prefix if j >= i + 2]
+    assert chosen in pairs and cost(*chosen) == min(cost(*p) for p in pairs)

@@ -4,8 +4,9 @@ to a much more frequent spelling.
 Two words are near if one inserted, deleted or replaced character turns one into
 the other. They are found by their pairs of neighbouring letters, called grams:
 
-1. The prefix of a word is its three rarest grams. Dynamic programming chooses
-   two of them that do not overlap and are rarest together: its pivots.
+1. The prefix of a word is its rarest grams. Dynamic programming chooses two of
+   them that do not overlap, its pivots, so that as few words as possible are
+   likely to share them.
 2. One edit spoils at most one pivot. The other one stands in the near word too,
    in that word's own prefix or the other way round. If the edit comes before
    the second pivot, that pivot moves with the length of the word and keeps the
@@ -24,10 +25,11 @@ smallest in code-point order wins.
 
 from __future__ import annotations
 
+import math
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +41,8 @@ from webfunnel.llm.components import stored
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 #: Distinct words that a task counts before it hands them on.
 _HELD_WORDS = 200_000
+#: Grams in a word's prefix, three at least, and how many letters are about equally likely anywhere.
+PREFIX, LIKELY_LETTERS = 5, 8
 #: Change in length by an edit: deleted, replaced, inserted.
 CHANGES = (-1, 0, 1)
 
@@ -72,56 +76,51 @@ def word_counts(documents: DataFrame, shortest: int = 5) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def gram_ranks(words: DataFrame) -> dict[str, int]:
-    """Place of every gram by ascending frequency. There are at most as many as
-    the alphabet has pairs of letters: 8100."""
+def gram_counts(words: DataFrame) -> dict[str, int]:
+    """How often the words hold each gram. There are at most as many grams as the
+    alphabet has pairs of letters: 8100."""
     grams = words.select(F.explode(F.expr("transform(sequence(1, length(word) - 1), i -> substring(word, i, 2))")).alias("gram"))
-    counted = grams.groupBy("gram").count().collect()
-    return {r["gram"]: i for i, r in enumerate(sorted(counted, key=lambda r: (r["count"], r["gram"])))}
+    return {r["gram"]: r["count"] for r in grams.groupBy("gram").count().collect()}
 
 
-def prefix_and_pivots(word: str, ranks: dict[str, int], pivots: int = 2) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Rarest grams of a word and its pivots among them, as (rank, place).
+def prefix_and_pivots(word: str, counts: dict[str, int]) -> tuple[list[int], tuple[int, int]]:
+    """Places of a word's rarest grams, and of the two pivots among them.
 
-    Three grams always hold two that do not overlap. The prefix takes every
-    place of its last gram.
+    Any three grams hold two that do not overlap. The prefix takes every place of
+    its last gram, so that it is all grams up to that one in the order of rarity.
     """
-    grams = sorted((ranks[word[i : i + 2]], i) for i in range(len(word) - 1))
-    last = grams[2 * pivots - 2][0]
-    prefix = [g for g in grams if g[0] <= last]
-    # best[k]: cheapest k grams so far that do not overlap, and the same without the gram just before.
-    in_order = sorted(prefix, key=lambda g: g[1])
-    chosen: list[list[tuple[int, list]]] = []
-    for at, gram in enumerate(in_order):
-        apart = next((b for b in range(at - 1, -1, -1) if in_order[b][1] <= gram[1] - 2), None)
-        here = [(0, [])]
-        for k in range(1, pivots + 1):
-            options = [chosen[at - 1][k]] if at and len(chosen[at - 1]) > k else []
-            before = [(0, [])] if apart is None else chosen[apart]
-            if len(before) > k - 1:
-                cost, taken = before[k - 1]
-                options.append((cost + gram[0], [*taken, gram]))
-            if not options:
-                break
-            here.append(min(options))
-        chosen.append(here)
-    return prefix, chosen[-1][pivots][1]
-
-
-def _key(gram: int, place: int, size: int, spared: str, after: bool) -> int:
-    return gram << 32 | zlib.crc32(f"{place} {size} {after} {spared}".encode())
-
-
-def prefix_keys(word: str, prefix: list[tuple[int, int]]) -> list[int]:
+    grams = [word[i : i + 2] for i in range(len(word) - 1)]
+    order = {g: (counts[g], g) for g in grams}
+    last = sorted(map(order.__getitem__, grams))[min(PREFIX, len(grams)) - 1]
+    prefix = [i for i, g in enumerate(grams) if order[g] <= last]
+    # The first pivot is looked up with the letters before it, the second with those after it.
+    best, chosen, first, waiting = math.inf, (0, 0), (math.inf, 0), 0
+    for second in prefix:
+        while prefix[waiting] <= second - 2:
+            place = prefix[waiting]
+            first = min(first, (counts[grams[place]] / LIKELY_LETTERS**place, place))
+            waiting += 1
+        cost = first[0] + counts[grams[second]] / LIKELY_LETTERS ** (len(word) - 2 - second)
+        if cost < best:
+            best, chosen = cost, (first[1], second)
+    return prefix, chosen
+
+
+def _key(gram: str, place: int, size: int, spared: str, after: bool) -> int:
+    text = f"{gram} {place} {size} {after} {spared}".encode()
+    return int.from_bytes(blake2b(text, digest_size=8).digest(), signed=True)
+
+
+def prefix_keys(word: str, prefix: list[int]) -> list[int]:
     """Keys under which other words' pivots find this word."""
-    return [_key(gram, place, len(word), spared, after) for gram, place in prefix for spared, after in ((word[:place], False), (word[place + 2 :], True))]
+    return [_key(word[i : i + 2], i, len(word), spared, after) for i in prefix for spared, after in ((word[:i], False), (word[i + 2 :], True))]
 
 
-def pivot_keys(word: str, pivots: list[tuple[int, int]]) -> list[int]:
+def pivot_keys(word: str, pivots: tuple[int, int]) -> list[int]:
     """Keys of all words with one of these pivots that are one edit away."""
-    (first, start), (second, end) = pivots
-    keys = [_key(first, start, len(word) + change, word[:start], False) for change in CHANGES]
-    return keys + [_key(second, end + change, len(word) + change, word[end + 2 :], True) for change in CHANGES]
+    i, j = pivots
+    keys = [_key(word[i : i + 2], i, len(word) + change, word[:i], False) for change in CHANGES]
+    return keys + [_key(word[j : j + 2], j + change, len(word) + change, word[j + 2 :], True) for change in CHANGES]
 
 
 def odd_letters(word: str) -> int:
@@ -135,14 +134,14 @@ def odd_letters(word: str) -> int:
 def near_words(words: DataFrame) -> DataFrame:
     """Every two words (``a`` < ``b``) of ``word`` and ``n`` that are one edit
     apart, with their counts ``a_n`` and ``b_n``. Words have five letters or more."""
-    ranks = words.sparkSession.sparkContext.broadcast(gram_ranks(words))
+    counts = words.sparkSession.sparkContext.broadcast(gram_counts(words))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 rows = []
                 for word, n in zip(*(c.to_pylist() for c in batch.slice(start, 2000).columns)):
-                    prefix, pivots = prefix_and_pivots(word, ranks.value)
+                    prefix, pivots = prefix_and_pivots(word, counts.value)
                     rows.append((word, n, odd_letters(word), pivot_keys(word, pivots), prefix_keys(word, prefix)))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["word", "n", "odd", "pivots", "prefix"])
 
