@@ -5,9 +5,9 @@ session table are computed in one ``groupBy``. The lookups a SQL version would j
 (tracking, intent, entry page, scope) become predicates on that aggregate,
 which keeps the whole fold to a single scan and a single session-level
 exchange. "First" values use ``earliest`` (a ``min`` over a struct led by the
-timestamp), whose state is one struct per group: Spark combines it map-side,
-so a session with a huge number of hits is reduced before the shuffle instead
-of landing whole in one task.
+timestamp), whose state is one struct per group. Landing sessions are combined
+before the shuffle; the first-view fold also needs the time of each session-day's
+first purchase, a window, and so shuffles single hits.
 
 Two session grains exist: the landing report keys a session by
 ``session_key`` alone (across dates); the first-view report by
