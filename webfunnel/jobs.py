@@ -703,3 +703,42 @@ def ordered_funnel_job(spark, data_dir, start=None, end=None, cfg: FunnelConfig
     from webfunnel.operators.segments import ordered_funnel
 
     return ordered_funnel(day_range(spark, data_dir, start, end), cfg)
+
+
+def product_recommendations_job(spark, data_dir, start=None, end=None, k: int = 5, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Products that the viewers of each product most often choose."""
+    from webfunnel.operators.shop import product_recommendations
+
+    return product_recommendations(items_table(spark, data_dir, start, end), k, cfg)
+
+
+# ---------------------------------------------------------------------------
+# Reports from stored summaries of single days
+
+
+def _stored_days(spark, data_dir, summarise, name, cfg):
+    """Summaries of every day of the export, stored in a new catalog table."""
+    from webfunnel.plans.daily_summaries import add_days
+
+    events = events_table(spark, data_dir)
+    table = f"{name}_{uuid.uuid4().hex}"
+    add_days(events, summarise, table, work_dir(spark, name), *default_range(events), cfg)
+    return spark.table(table)
+
+
+def page_audience_overlap_job(spark, data_dir, share: float = 0.01, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Visitors that two pages have in common, per week from Monday."""
+    from webfunnel.plans.daily_summaries import page_audience_overlap, page_audiences
+
+    audiences = _stored_days(spark, data_dir, page_audiences, "page_audiences", cfg)
+    week = F.date_trunc("week", "event_date").cast("date")
+    return page_audience_overlap(audiences, week, share).withColumnRenamed("period", "week_start")
+
+
+def visitor_profiles_job(spark, data_dir, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """One profile per visitor, written to a new table and read back."""
+    from webfunnel.plans.daily_summaries import visitor_days, visitor_profiles
+
+    folder = work_dir(spark, "visitor_profiles")
+    visitor_profiles(_stored_days(spark, data_dir, visitor_days, "visitor_days", cfg)).write.parquet(folder)
+    return spark.read.parquet(folder)

@@ -6,6 +6,8 @@ a hot date costs one sketch per task, not one task for all its rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,15 +49,17 @@ def approx_page_view_quantiles(events: DataFrame, cfg: FunnelConfig = DEFAULT_CO
 def approx_top_urls(events: DataFrame, share: float = 0.01, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Pages holding at least ``share`` of their date's page views.
 
-    Counting per (date, page) is a hash aggregate with map-side combining:
-    memory is bounded by the distinct pages per task and spills beyond that,
-    so it is a single bounded-memory pass, and the counts it reports are
-    exact (well within the allowed error).
+    Each task keeps one frequent-items sketch per date, whose size depends on
+    ``share`` alone, and only sketches are shuffled, never the distinct pages. A
+    count is off by at most ``share`` / 20 of the date's views. Pages that much
+    below the share may come out too; no page that reaches it is missed.
     """
-    per_page = stripped_pages(events, cfg).groupBy("event_date", "page").agg(F.count(F.lit(1)).alias("views"))
-    per_day = per_page.groupBy("event_date").agg(F.sum("views").cast("long").alias("total_views"))
+    # The sketch errs by at most 3.5 / tracked of all views.
+    tracked = 2 ** math.ceil(math.log2(20 * 3.5 / share))
+    top = F.expr(f"approx_top_k(page, {math.ceil(2 / share)}, {tracked})")
+    days = stripped_pages(events, cfg).groupBy("event_date").agg(F.count(F.lit(1)).alias("total_views"), top.alias("top"))
     return (
-        per_page.join(per_day, "event_date")
-        .where(F.col("views") >= F.lit(share) * F.col("total_views"))
-        .select("event_date", "page", "views", "total_views")
+        days.select("event_date", "total_views", F.explode("top").alias("top"))
+        .where(F.col("top.count") >= F.lit(0.95 * share) * F.col("total_views"))
+        .select("event_date", F.col("top.item").alias("page"), F.col("top.count").alias("views"), "total_views")
     )

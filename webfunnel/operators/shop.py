@@ -8,11 +8,11 @@ so a cookie shared by many visitors never lands in one task as raw hits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webfunnel.config import DEFAULT_CONFIG, FunnelConfig
-from webfunnel.functions.columns import bag_first
+from webfunnel.functions.columns import bag_first, half_up
 
 SESSION = ["user_pseudo_id", "ga_session_id"]
 VIEW_EVENT, CART_EVENT, CHECKOUT_EVENT = "view_item", "add_to_cart", "begin_checkout"
@@ -113,3 +113,29 @@ def abandoned_carts(events: DataFrame, items: DataFrame, cfg: FunnelConfig = DEF
         F.col("cart.event_name").alias("last_step"),
         F.col("cart.item_ids").alias("item_ids"),
     )
+
+
+def product_recommendations(items: DataFrame, k: int = 5, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """For each product viewed, the ``k`` other products (and ties) chosen in most
+    of the sessions that view it, with their share of those sessions.
+
+    A session chooses what it puts in the cart, checks out or buys, before or after
+    the view. Product ids are compared in upper case without outer spaces. Only the
+    products of one session are paired, once each, and counts are combined before
+    they are shuffled by product.
+    """
+    events = [VIEW_EVENT, CART_EVENT, CHECKOUT_EVENT, cfg.purchase_event]
+    listed = _in_sessions(items).where(F.col("event_name").isin(events))
+    listed = listed.select(*SESSION, "event_name", F.explode(_listed_products()).alias("item_id"))
+    listed = listed.withColumn("item_id", F.upper(F.trim("item_id"))).where("item_id <> ''")
+    products = listed.groupBy(*SESSION, "item_id").agg(
+        F.bool_or(F.col("event_name") == VIEW_EVENT).alias("viewed"), F.bool_or(F.col("event_name") != VIEW_EVENT).alias("chosen")
+    )
+    viewed = products.where("viewed").select(*SESSION, "item_id")
+    chosen = products.where("chosen").select(*SESSION, F.col("item_id").alias("recommended_item_id"))
+    pairs = viewed.join(chosen, SESSION).where("item_id <> recommended_item_id")
+    counts = pairs.groupBy("item_id", "recommended_item_id").agg(F.count(F.lit(1)).alias("sessions"))
+    ranked = counts.withColumn("rank", F.rank().over(Window.partitionBy("item_id").orderBy(F.desc("sessions")))).where(F.col("rank") <= k)
+    totals = viewed.groupBy("item_id").agg(F.count(F.lit(1)).alias("total"))
+    share = half_up(F.lit(100) * F.col("sessions"), F.col("total"), 2)
+    return ranked.join(totals, "item_id").select("item_id", "recommended_item_id", "rank", "sessions", share.alias("share"))
