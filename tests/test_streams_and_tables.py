@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, rows_of_spark
+from tests.test_golden import event
 from webfunnel import jobs
 from webfunnel.config import FunnelConfig
 from webfunnel.plans.reports import as_report_rows
-from webfunnel.schema import HIT_COLUMNS, REPORT_COLUMNS
+from webfunnel.schema import EVENT_SCHEMA, HIT_COLUMNS, REPORT_COLUMNS
 from webfunnel.sources.report_table import reported_days
 from webfunnel.sources.shards import scan_previous_day
 
@@ -275,3 +276,10 @@ def test_late_hit_job_emits_the_last_sessions(spark, sf0001):
     last = events.agg(F.max("event_timestamp")).first()[0]
     ends = jobs.stream_late_hit_drop_job(spark, sf0001).agg(F.max(F.unix_micros("session_end"))).first()[0]
     assert ends == last + 30 * 60_000_000
+
+
+def test_streams_read_an_export_of_part_files(spark, tmp_path):
+    """Made-up purchases, in a folder of three files."""
+    made = [event(f"u{n}", n, "purchase", "/pay", transaction=f"T{n}") for n in range(1, 6)]
+    spark.createDataFrame(made, EVENT_SCHEMA).repartition(3).write.parquet(f"{tmp_path}/web_events.parquet")
+    assert jobs.stream_active_sessions_by_window_job(spark, str(tmp_path)).first()["active_sessions"] == 5

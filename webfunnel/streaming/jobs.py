@@ -22,11 +22,13 @@ from webfunnel.streaming.sinks import latest_per_key, read_log, write_batch
 
 
 def event_stream(spark: SparkSession, folder: str, glob: str = "web_events*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Export files appearing in ``folder`` as a stream of raw rows."""
-    reader = spark.readStream.schema(EVENT_SCHEMA).option("pathGlobFilter", glob)
+    """Export files appearing in ``folder`` as a stream of raw rows. What
+    ``glob`` matches may be files, folders of part files or partitioned by shard."""
+    folder = folder.rstrip("/")
+    reader = spark.readStream.schema(EVENT_SCHEMA).option("basePath", folder)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{glob}")
 
 
 def _run(query_writer, checkpoint: str):
