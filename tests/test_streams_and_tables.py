@@ -283,6 +283,7 @@ def test_streams_read_an_export_of_part_files(spark, tmp_path):
     made = [event(f"u{n}", n, "purchase", "/pay", transaction=f"T{n}") for n in range(1, 6)]
     spark.createDataFrame(made, EVENT_SCHEMA).repartition(3).write.parquet(f"{tmp_path}/web_events.parquet")
     assert jobs.stream_flatten_hits_job(spark, str(tmp_path)).count() == 5
+    assert jobs.stream_unique_purchases_job(spark, str(tmp_path)).count() == 5
     assert jobs.stream_active_sessions_by_window_job(spark, str(tmp_path)).first()["active_sessions"] == 5
     assert jobs.stream_first_view_report_job(spark, str(tmp_path)).count() == 0
     assert jobs.stream_entry_page_sessions_job(spark, str(tmp_path)).count() == 0
