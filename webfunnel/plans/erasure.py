@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webfunnel.functions.key_bits import split_by_keys
 from webfunnel.sources.partitions import finish_change, replace_partitions
 
 #: What a shop hit has in common with its row in the export.
@@ -22,15 +23,19 @@ def mark_erased_events(events: DataFrame, customers: DataFrame) -> DataFrame:
     """``events`` with a column ``erased``, never NULL. ``customers`` has a column
     ``user_id``; repeats and NULLs in it don't matter."""
     listed = customers.where("user_id IS NOT NULL").select(F.col("user_id").alias("listed")).distinct()
-    known = events.join(listed, F.col("user_id") == F.col("listed"), "left")
+    signed_in = events.where("user_id IS NOT NULL AND user_pseudo_id IS NOT NULL").select("user_id", "user_pseudo_id")
     browsers = (
-        known.where("user_id IS NOT NULL AND user_pseudo_id IS NOT NULL")
-        .groupBy(F.col("user_pseudo_id").alias("browser"))
+        signed_in.join(listed, F.col("user_id") == F.col("listed"), "left")
+        .groupBy("user_pseudo_id")
         .agg(F.bool_and(F.col("listed").isNotNull()).alias("theirs"))
         .where("theirs")
     )
-    marked = known.join(browsers, F.col("user_id").isNull() & (F.col("user_pseudo_id") == F.col("browser")), "left")
-    return marked.withColumn("erased", F.col("listed").isNotNull() | F.col("browser").isNotNull()).drop("listed", "browser", "theirs")
+    # Who a hit belongs to: its customer, or without one its browser.
+    gone = listed.select(F.lit(True).alias("known"), F.col("listed").alias("who")).union(browsers.select(F.lit(False), "user_pseudo_id"))
+    known, who = F.col("user_id").isNotNull(), F.coalesce("user_id", "user_pseudo_id")
+    maybe, others = split_by_keys(events, F.xxhash64(known, who), gone, F.xxhash64("known", "who"))
+    checked = maybe.join(gone, (known == F.col("known")) & (who == F.col("who")), "left").withColumn("erased", F.col("who").isNotNull())
+    return checked.drop("known", "who").union(others.withColumn("erased", F.lit(False)))
 
 
 def mark_erased_items(items: DataFrame, marked_events: DataFrame) -> DataFrame:
