@@ -1,12 +1,18 @@
 """Exports grow: rows that no comparison needs are not shuffled, and rows are not
 sorted to be stored by shard. All hits are made up."""
 
+import uuid
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tests.test_golden import event
 from webfunnel.functions.key_bits import split_by_keys
 from webfunnel.plans.erasure import mark_erased_events
+from webfunnel.schema import EVENT_SCHEMA
+from webfunnel.sources.partitions import create_table, replace_partitions
+from webfunnel.sources.shards import dedupe_events, ingest_event_shards
 
 
 @pytest.fixture
@@ -39,3 +45,21 @@ def test_anonymous_hits_do_not_meet_in_one_task(spark, shuffling):
     marked = mark_erased_events(events, spark.createDataFrame([("u7",)], "user_id string"))
     assert marked.where("erased").count() == 2 and marked.count() == 302
     assert partitions_of(marked.where("user_id IS NULL AND NOT erased")) == 4
+
+
+@pytest.mark.parametrize("store", ["create"])
+def test_rows_are_stored_without_sorting(spark, tmp_path, store):
+    """Tasks note how many files they may keep open; with none they sort."""
+    open_files = F.udf(lambda _: TaskContext.get().getLocalProperty("spark.sql.maxConcurrentOutputFileWriters"))
+    hits = spark.createDataFrame([event("a", 1, "page_view")], EVENT_SCHEMA)
+    rows = hits.withColumn("stream_id", open_files("stream_id"))
+    if store == "ingest":
+        stored, _ = ingest_event_shards(rows, f"{tmp_path}/table")
+    else:
+        table = f"t_{uuid.uuid4().hex}"
+        create_table(rows if store == "create" else hits, table, "shard", f"{tmp_path}/table")
+        if store == "replace":
+            replace_partitions(rows, table, "shard", ["20240101"], f"{tmp_path}/change")
+        stored = spark.table(table)
+    assert int(stored.first()["stream_id"]) > 0
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +24,28 @@ _PENDING = "webfunnel.moving_partitions"
 _PLAIN = re.compile(r"[\w-]+")
 
 
+#: Partitions whose files one task keeps open at a time.
+_OPEN_FILES = 64
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Inside, tasks that write partitions keep a file open for each instead of
+    sorting their rows by partition first, which spills rows many times the size
+    of the files. A task with more partitions than that sorts the rest."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def create_table(rows: DataFrame, table: str, column: str, folder: str) -> None:
     """Store ``rows`` as a new external table in ``folder``, partitioned by ``column``."""
-    rows.write.option("path", folder).partitionBy(column).format("parquet").saveAsTable(table)
+    with unsorted_writes(rows.sparkSession):
+        rows.write.option("path", folder).partitionBy(column).format("parquet").saveAsTable(table)
 
 
 def partitions(spark: SparkSession, table: str) -> list[str]:
