@@ -91,7 +91,8 @@ def replace_partitions(rows: DataFrame, table: str, column: str, values: Iterabl
     """Let the partitions ``values`` hold exactly ``rows``, written to the new
     ``folder``. A partition without rows is dropped; all others stay as they are."""
     spark = rows.sparkSession
-    rows.select(*spark.table(table).columns).write.partitionBy(column).parquet(folder)
+    with unsorted_writes(spark):
+        rows.select(*spark.table(table).columns).write.partitionBy(column).parquet(folder)
     written = spark.read.schema(rows.schema).parquet(folder).select(column).distinct().collect()
     filled = {str(r[column]) for r in written}
     if stray := filled.difference(values):
