@@ -47,7 +47,7 @@ def test_anonymous_hits_do_not_meet_in_one_task(spark, shuffling):
     assert partitions_of(marked.where("user_id IS NULL AND NOT erased")) == 4
 
 
-@pytest.mark.parametrize("store", ["create", "replace"])
+@pytest.mark.parametrize("store", ["ingest", "create", "replace"])
 def test_rows_are_stored_without_sorting(spark, tmp_path, store):
     """Tasks note how many files they may keep open; with none they sort."""
     open_files = F.udf(lambda _: TaskContext.get().getLocalProperty("spark.sql.maxConcurrentOutputFileWriters"))
