@@ -39,6 +39,15 @@ def test_keys_split_rows(spark):
     assert not found & others and found | others == set(range(-5000, 5000))
 
 
+def test_rows_that_come_once_stay_in_place(spark, shuffling):
+    once = [event(f"u{n}", n, "page_view", "/a") for n in range(40)]
+    again = [event(None, 7, "page_view", None, session_id=None)] * 3
+    rows = spark.createDataFrame(once + again, EVENT_SCHEMA).repartition(3)
+    left = dedupe_events(rows)
+    assert sorted(map(repr, left.collect())) == sorted(map(repr, rows.distinct().collect())) and left.count() == 41
+    assert partitions_of(left.where("user_pseudo_id IS NOT NULL")) <= 3
+
+
 def test_anonymous_hits_do_not_meet_in_one_task(spark, shuffling):
     rows = [(None, f"b{n}") for n in range(300)] + [("u7", "a"), (None, "a")]
     events = spark.createDataFrame(rows, "user_id string, user_pseudo_id string").repartition(4)
