@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.test_golden import event
 from webfunnel.functions.key_bits import split_by_keys
+from webfunnel.operators.quality import event_quality_summary, intraday_overlap
 from webfunnel.plans.erasure import mark_erased_events
 from webfunnel.schema import EVENT_SCHEMA
 from webfunnel.sources.partitions import create_table, replace_partitions
@@ -48,6 +49,18 @@ def test_rows_that_come_once_stay_in_place(spark, shuffling):
     assert partitions_of(left.where("user_pseudo_id IS NOT NULL")) <= 3
 
 
+def exchanged(frame, capsys):
+    frame.explain()
+    return capsys.readouterr().out
+
+
+def test_repeats_per_shard_are_found_by_hashes(spark, capsys):
+    rows = spark.createDataFrame([event("a", 1, "page_view")] * 2 + [event("b", 1, "page_view")], EVENT_SCHEMA)
+    summary = event_quality_summary(rows)
+    assert (summary.first()["rows"], summary.first()["distinct_rows"]) == (3, 2)
+    assert "getbit" in exchanged(summary, capsys)
+
+
 def test_anonymous_hits_do_not_meet_in_one_task(spark, shuffling):
     rows = [(None, f"b{n}") for n in range(300)] + [("u7", "a"), (None, "a")]
     events = spark.createDataFrame(rows, "user_id string, user_pseudo_id string").repartition(4)

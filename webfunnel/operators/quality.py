@@ -20,7 +20,7 @@ from webfunnel.functions.columns import (
 )
 from webfunnel.operators.hits import flatten_hits, is_tracking_hit, keep_events
 from webfunnel.schema import EVENT_COLUMNS
-from webfunnel.sources.shards import is_daily_shard
+from webfunnel.sources.shards import dedupe_events, is_daily_shard
 
 
 def _has_repeated_key(bag: str):
@@ -33,9 +33,7 @@ def event_quality_summary(events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG)
     a user, without a usable session id, with an empty bag, with a repeated
     key, and filed later than their local date.
 
-    Distinct rows are counted as the number of distinct whole rows per shard:
-    an exact-duplicate count is a ``distinct`` on the full row (a shuffle on a
-    hash of the row, so no single key concentrates), then a count per shard.
+    Distinct rows are those that ``dedupe_events`` leaves.
     """
     session_id = F.filter(
         F.col("event_params"),
@@ -60,9 +58,7 @@ def event_quality_summary(events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG)
         F.count_if("repeated_key").alias("repeated_key"),
         F.count_if("late").alias("late_rows"),
     )
-    distinct_rows = (
-        events.select(*EVENT_COLUMNS).distinct().groupBy("shard").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    )
+    distinct_rows = dedupe_events(events).groupBy("shard").agg(F.count(F.lit(1)).alias("distinct_rows"))
     return counts.join(distinct_rows, "shard", "left").select(
         "shard",
         "rows",
