@@ -61,6 +61,14 @@ def test_repeats_per_shard_are_found_by_hashes(spark, capsys):
     assert "getbit" in exchanged(summary, capsys)
 
 
+def test_overlap_compares_only_rows_that_may_be_equal(spark, capsys):
+    daily = [event(f"u{n}", n, "page_view") for n in range(5)]
+    provisional = [(*r[:-1], "intraday_20240101") for r in [*daily[:2], daily[0], event("x", 9, "page_view")]]
+    overlap = intraday_overlap(spark.createDataFrame(daily + provisional, EVENT_SCHEMA))
+    assert [tuple(r)[1:] for r in overlap.collect()] == [(True, 4, 3, 1)]
+    assert "getbit" in exchanged(overlap, capsys)
+
+
 def test_anonymous_hits_do_not_meet_in_one_task(spark, shuffling):
     rows = [(None, f"b{n}") for n in range(300)] + [("u7", "a"), (None, "a")]
     events = spark.createDataFrame(rows, "user_id string, user_pseudo_id string").repartition(4)

@@ -18,6 +18,7 @@ from webfunnel.functions.columns import (
     strip_query,
     yyyymmdd_to_date,
 )
+from webfunnel.functions.key_bits import split_by_keys
 from webfunnel.operators.hits import flatten_hits, is_tracking_hit, keep_events
 from webfunnel.schema import EVENT_COLUMNS
 from webfunnel.sources.shards import dedupe_events, is_daily_shard
@@ -135,7 +136,8 @@ def intraday_overlap(events: DataFrame) -> DataFrame:
     of its rows have an equal row (all columns but ``shard``) in that daily
     shard.
 
-    The daily side is deduplicated, then joined on the date and a 64-bit
+    Daily rows that no intraday row of the date can equal are left out before
+    anything is shuffled. The others are deduplicated, then joined on the date and a 64-bit
     fingerprint of the other sixteen columns, which spreads the join evenly
     (a hot repeated row is one entry after the distinct); the full rows are
     then compared null-safely, so a fingerprint collision cannot create a
@@ -147,9 +149,9 @@ def intraday_overlap(events: DataFrame) -> DataFrame:
     intraday = events.where(F.col("shard").startswith("intraday_")).select(
         F.substring("shard", 10, 8).alias("day"), fp.alias("fp"), body.alias("row")
     )
+    alike, _ = split_by_keys(events.where(is_daily_shard()), F.xxhash64("shard", fp), intraday, F.xxhash64("day", "fp"))
     daily = (
-        events.where(is_daily_shard())
-        .select(F.col("shard").alias("d_day"), fp.alias("d_fp"), body.alias("d_row"))
+        alike.select(F.col("shard").alias("d_day"), fp.alias("d_fp"), body.alias("d_row"))
         .distinct()
         .withColumn("in_daily", F.lit(True))
     )
