@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from webfunnel.jobs import work_dir
-from webfunnel.llm.spelling_variants import LETTERS, LIKELY_LETTERS, lower_ascii, prefix_and_pivots, spelling_variants
+from webfunnel.llm.spelling_variants import LETTERS, LIKELY_LETTERS, lower_ascii, near_words, prefix_and_pivots, spelling_variants
 
 
 def one_edit_apart(a, b):
@@ -57,6 +57,14 @@ def test_chains_and_empty_tables(spark):
     assert found(spark, []) == set()
 
 
+def test_words_and_keys_are_never_broadcast(spark, capsys):
+    """They grow with the texts, while a broadcast has to fit into the driver."""
+    near_words(spark.createDataFrame([("abcde", 3), ("abcdf", 9)], "word string, n long")).explain()
+    spelling_variants(spark.createDataFrame([("abcde abcdf " * 3,)], "text string"), work_dir(spark, "test")).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") >= 3 and "Broadcast" not in plans
+
+
 @pytest.mark.parametrize("word", ["aaaaa", "abcde", "ababab", "abcabcdabcde"])
 def test_pivots_do_not_overlap(word):
     grams = [word[i : i + 2] for i in range(len(word) - 1)]

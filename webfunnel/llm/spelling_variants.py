@@ -149,7 +149,8 @@ def near_words(words: DataFrame) -> DataFrame:
     pivots = filed.select(F.explode("pivots").alias("key"), F.struct("word", "n").alias("x"), F.col("odd").alias("x_odd"))
     prefixes = filed.select(F.explode("prefix").alias("key"), F.struct("word", "n").alias("y"), F.col("odd").alias("y_odd"))
     alike = F.bit_count(F.col("x_odd").bitwiseXOR(F.col("y_odd"))) <= 2
-    close = pivots.join(prefixes, "key").where(F.when(alike, F.levenshtein("x.word", "y.word", 1) == 1))
+    # Stored words are far smaller than their keys, so a broadcast would be chosen by mistake.
+    close = pivots.join(prefixes.hint("merge"), "key").where(F.when(alike, F.levenshtein("x.word", "y.word", 1) == 1))
     return close.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().select(F.col("a.word").alias("a"), F.col("a.n").alias("a_n"), F.col("b.word").alias("b"), F.col("b.n").alias("b_n"))
 
 
@@ -160,7 +161,7 @@ def _roots(forms: DataFrame, folder: str) -> DataFrame:
     state = stored(forms.select("word", F.col("form").alias("root")), f"{folder}/0")
     for turn in range(1, 7):
         further = state.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = state.join(further, "root", "left")
+        moved = state.join(further.hint("merge"), "root", "left")
         state = stored(moved.select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), f"{folder}/{turn}")
         if state.where("moved").isEmpty():
             break
@@ -185,5 +186,5 @@ def spelling_variants(documents: DataFrame, folder: str, shortest: int = 5, leas
     chosen = -F.col("top.less") >= times * F.col("n")
     best = stored(best.select("word", "n_near", F.when(chosen, F.col("top.near")).alias("form"), F.when(chosen, -F.col("top.less")).alias("form_n")), f"{folder}/near")
     roots = _roots(best.where("form is not null"), f"{folder}/roots")
-    found = words.join(best, "word", "left").join(roots, "word", "left")
+    found = words.join(best.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left")
     return found.select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n")
