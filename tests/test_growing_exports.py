@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.test_golden import event
 from webfunnel.functions.key_bits import split_by_keys
+from webfunnel.operators.models import session_clusters
 from webfunnel.operators.quality import event_quality_summary, intraday_overlap
 from webfunnel.plans.erasure import mark_erased_events
 from webfunnel.schema import EVENT_SCHEMA
@@ -93,3 +94,10 @@ def test_rows_are_stored_without_sorting(spark, tmp_path, store):
         stored = spark.table(table)
     assert int(stored.first()["stream_id"]) > 0
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_segments_read_the_hits_once(spark, capsys):
+    hits = [event(f"u{n}", t, name, "/a", tracking="c1") for n in range(12) for t, name in enumerate(["debug", "page_view"] * (1 + n % 3))]
+    segments = session_clusters(spark.createDataFrame(hits, EVENT_SCHEMA), k=2)
+    assert segments.count() == 12
+    assert "Exchange" not in exchanged(segments, capsys)
