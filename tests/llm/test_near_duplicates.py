@@ -86,3 +86,34 @@ def test_crowded_key_over_small_batches(spark, monkeypatch):
             assert {x for r in links for x in r} == set(range(count)), count
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_only_documents_that_meet_are_kept(spark):
+    """Keys with one document go, wherever a batch ends."""
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    rows = [(key, 10 * key + i) for key in range(30) for i in range(1 + key % 4)]
+    filed = spark.createDataFrame(rows, "key long, doc_id long")
+    try:
+        for most in (1, 2, 3, 10_000):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(most))
+            assert sorted(map(tuple, near_duplicates._met(filed).collect())) == [r for r in rows if r[0] % 4]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_only_texts_of_families_are_compared(spark, monkeypatch):
+    """Of 200 made-up texts, two are alike; the others are not sent to the comparison."""
+    sent = []
+    confirm = shingle_sets._confirmed_links
+
+    def watched(members, width, threshold):
+        plan = members._jdf.queryExecution().optimizedPlan().toString()
+        sent.append("getbit" in plan)
+        return confirm(members, width, threshold)
+
+    monkeypatch.setattr(shingle_sets, "_confirmed_links", watched)
+    texts = [" ".join(f"w{i}x{n}" for n in range(40)) for i in range(199)]
+    rows = list(enumerate([*texts, texts[7] + " end"]))
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), work_dir(spark, "test"), width=3, threshold=0.85)
+    assert {r.doc_id: r.component_id for r in got.collect() if r.doc_id != r.component_id} == {199: 7}
+    assert sent and all(sent)
