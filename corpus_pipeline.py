@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webfunnel.functions.key_bits import split_by_keys
 from webfunnel.jobs import work_dir
 from webfunnel.llm import decontamination, language_id, line_quality, near_duplicates, packing
 from webfunnel.llm.components import stored
@@ -35,9 +36,12 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of every group of near duplicates."""
-    found = near_duplicates.near_duplicates(docs, work_dir(spark, "pipeline-groups"), chunks=20)
-    repeated = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    folder = work_dir(spark, "pipeline-groups")
+    found = near_duplicates.near_duplicates(docs, folder, chunks=20)
+    repeated = stored(found.where("doc_id <> component_id").select("doc_id"), f"{folder}/repeated")
+    # Texts that are certainly not repeated need no shuffle.
+    maybe, once = split_by_keys(docs, F.xxhash64(F.col("doc_id").cast("long")), repeated, F.xxhash64("doc_id"))
+    return once.union(maybe.join(repeated, "doc_id", "left_anti").select(docs.columns))
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
