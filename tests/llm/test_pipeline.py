@@ -36,3 +36,15 @@ def test_whole_table(spark, sf001):
 def test_odd_tables(spark, sf001, rows):
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, component_id string")
     assert stages(spark, documents, sf001)[-1].count() <= len(rows)
+
+
+def test_benchmarks_are_searched_once(spark, tmp_path, capsys):
+    benchmark = spark.createDataFrame([("a", "one two three")], "item_id string, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["x one two three y", "one two three", "other", None]
+    documents = spark.createDataFrame([(i, t, t and len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    clean = corpus_pipeline.cut_benchmarks(spark, documents, str(tmp_path))
+    assert sorted(map(tuple, clean.collect())) == [(0, "x \n y", 5), (2, "other", 5), (3, None, None)]
+    capsys.readouterr()
+    clean.explain("simple")
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
